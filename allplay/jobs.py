@@ -8,8 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from allplay.plans import reports
+from allplay.operators import changes, totals
+from allplay.plans import checks, ingest, reports
 from allplay.plans.layers import Layers
+from allplay.sources.lookups import lookup_listing, read_lookup
+from allplay.sources.raw_logs import (
+    ALL_ENDPOINTS, LEAGUE_ENDPOINTS, read_raw_log, read_raw_logs,
+)
 
 
 def _layers(spark: SparkSession, base_dir: str) -> Layers:
@@ -135,3 +140,102 @@ def points_per_matchup(spark, base_dir) -> DataFrame:
 
 def team_ownership_by_season(spark, base_dir) -> DataFrame:
     return reports.team_ownership_by_season(_layers(spark, base_dir))
+
+
+# ingestion
+def _logs(spark, base_dir, endpoints=ALL_ENDPOINTS) -> DataFrame:
+    return read_raw_logs(spark, base_dir, endpoints)
+
+
+def landed_responses(spark, base_dir) -> DataFrame:
+    return ingest.landed_rows(_logs(spark, base_dir))
+
+
+def bad_responses(spark, base_dir) -> DataFrame:
+    return ingest.bad_responses(_logs(spark, base_dir))
+
+
+def latest_snapshots(spark, base_dir) -> DataFrame:
+    return ingest.latest_snapshots(_logs(spark, base_dir))
+
+
+def snapshot_freshness(spark, base_dir) -> DataFrame:
+    return ingest.snapshot_freshness(_logs(spark, base_dir, LEAGUE_ENDPOINTS))
+
+
+def dev_sample(spark, base_dir, n: int | None = 100) -> DataFrame:
+    return ingest.dev_sample(_logs(spark, base_dir), n)
+
+
+def snapshot_change_log(spark, base_dir, force: bool = False) -> DataFrame:
+    return changes.snapshot_change_log(_logs(spark, base_dir), force)
+
+
+def snapshot_diff(spark, base_dir) -> DataFrame:
+    return changes.snapshot_diff(_logs(spark, base_dir))
+
+
+def full_load_manifest(spark, base_dir) -> DataFrame:
+    return ingest.full_load_manifest(read_raw_log(spark, base_dir, "team"),
+                                     read_raw_log(spark, base_dir, "settings"))
+
+
+def load_mode(spark, base_dir) -> DataFrame:
+    return ingest.load_mode(_logs(spark, base_dir, LEAGUE_ENDPOINTS))
+
+
+def incremental_manifest(spark, base_dir) -> DataFrame:
+    return ingest.incremental_manifest(_logs(spark, base_dir, LEAGUE_ENDPOINTS),
+                                       read_raw_log(spark, base_dir, "settings"))
+
+
+def manifest_gaps(spark, base_dir) -> DataFrame:
+    return ingest.manifest_gaps(_logs(spark, base_dir), read_raw_log(spark, base_dir, "team"),
+                                read_raw_log(spark, base_dir, "settings"))
+
+
+def league_directory(spark, base_dir) -> DataFrame:
+    return ingest.league_directory(_logs(spark, base_dir, LEAGUE_ENDPOINTS),
+                                   read_raw_log(spark, base_dir, "settings"),
+                                   read_lookup(spark, base_dir, "stats"))
+
+
+def lookup_load(spark, base_dir) -> DataFrame:
+    return lookup_listing(spark, base_dir)
+
+
+# reconciliation and checks
+def control_totals(spark, base_dir) -> DataFrame:
+    return totals.control_totals(_layers(spark, base_dir).int_player_stats)
+
+
+def reconcile_obt(spark, base_dir) -> DataFrame:
+    return checks.reconcile_obt(_layers(spark, base_dir))
+
+
+def reconcile_by_period(spark, base_dir) -> DataFrame:
+    return checks.reconcile_by_period(_layers(spark, base_dir))
+
+
+def reconcile_by_dim(spark, base_dir, dims=None) -> DataFrame:
+    return checks.reconcile_by_dim(_layers(spark, base_dir), dims)
+
+
+def unmatched_dim_keys(spark, base_dir, dims=None) -> DataFrame:
+    return checks.unmatched_dim_keys(_layers(spark, base_dir), dims)
+
+
+def cardinality_checks(spark, base_dir) -> DataFrame:
+    return checks.cardinality_checks(_layers(spark, base_dir))
+
+
+def applied_total_check(spark, base_dir) -> DataFrame:
+    return checks.applied_total_check(_layers(spark, base_dir))
+
+
+def starter_points_vs_matchup_score(spark, base_dir) -> DataFrame:
+    return checks.starter_points_vs_matchup_score(_layers(spark, base_dir))
+
+
+def team_record_check(spark, base_dir) -> DataFrame:
+    return checks.team_record_check(_layers(spark, base_dir))
