@@ -98,3 +98,89 @@ def difference_paths(prev: pd.Series, cur: pd.Series) -> pd.Series:
             continue
         out.append(first_difference(json.loads(p), json.loads(c)))
     return pd.Series(out, dtype=object)
+
+
+def best_assignment_value(values, eligible, slot_counts) -> int:
+    """Largest total of an assignment of players to lineup slots (integer values).
+
+    ``values[i]`` is player i's value, ``eligible[i]`` the set of slot ids the
+    player may fill and ``slot_counts`` maps slot id -> number of places. Each
+    player fills at most one place, and a place may stay empty (worth 0). Solved
+    exactly as a rectangular assignment problem with the Hungarian method;
+    rosters are small (tens of players), so this is cheap.
+    """
+    places = [s for s, c in sorted(slot_counts.items()) for _ in range(int(c or 0))]
+    n_rows = len(places)
+    if n_rows == 0:
+        return 0
+    n_players = len(values)
+    n_cols = n_players + n_rows  # one "leave empty" column per place
+    forbidden = 10 ** 12
+    cost = [[0] * n_cols for _ in range(n_rows)]
+    for r, slot in enumerate(places):
+        row = cost[r]
+        for j in range(n_players):
+            row[j] = -int(values[j]) if slot in eligible[j] else forbidden
+        for j in range(n_players, n_cols):
+            row[j] = 0
+    # Hungarian method (rows <= cols), potentials u, v; p[j] = row matched to column j.
+    inf = float("inf")
+    u = [0] * (n_rows + 1)
+    v = [0] * (n_cols + 1)
+    p = [0] * (n_cols + 1)
+    way = [0] * (n_cols + 1)
+    for i in range(1, n_rows + 1):
+        p[0] = i
+        j0 = 0
+        minv = [inf] * (n_cols + 1)
+        used = [False] * (n_cols + 1)
+        while True:
+            used[j0] = True
+            i0 = p[j0]
+            delta = inf
+            j1 = 0
+            for j in range(1, n_cols + 1):
+                if not used[j]:
+                    cur = cost[i0 - 1][j - 1] - u[i0] - v[j]
+                    if cur < minv[j]:
+                        minv[j] = cur
+                        way[j] = j0
+                    if minv[j] < delta:
+                        delta = minv[j]
+                        j1 = j
+            for j in range(n_cols + 1):
+                if used[j]:
+                    u[p[j]] += delta
+                    v[j] -= delta
+                else:
+                    minv[j] -= delta
+            j0 = j1
+            if p[j0] == 0:
+                break
+        while True:
+            j1 = way[j0]
+            p[j0] = p[j1]
+            j0 = j1
+            if j0 == 0:
+                break
+    total = 0
+    for j in range(1, n_cols + 1):
+        if p[j] and j <= n_players:
+            total += -cost[p[j] - 1][j - 1]
+    return total
+
+
+def optimal_lineups(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One team-week: the best lineup total (in cents) under the league's slot counts."""
+    first = pdf.iloc[0]
+    counts = first["slot_counts"] or {}
+    counts = {int(k): int(c) for k, c in dict(counts).items()
+              if int(k) not in (20, 21) and c is not None}
+    eligible = [set(int(s) for s in (e if e is not None else [])) for e in pdf["eligible_slots"]]
+    values = [int(x) for x in pdf["cents"]]
+    best = best_assignment_value(values, eligible, counts)
+    return pd.DataFrame({
+        "league_id": [first["league_id"]], "season_id": [first["season_id"]],
+        "scoring_period_id": [first["scoring_period_id"]], "team_id": [first["team_id"]],
+        "optimal_cents": [best],
+    })

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from allplay.operators import changes, totals
-from allplay.plans import checks, ingest, reports
+from allplay.operators import changes, explore, totals
+from allplay.plans import checks, ingest, insights, reports, staging
 from allplay.plans.layers import Layers
 from allplay.sources.lookups import lookup_listing, read_lookup
 from allplay.sources.raw_logs import (
@@ -239,3 +239,131 @@ def starter_points_vs_matchup_score(spark, base_dir) -> DataFrame:
 
 def team_record_check(spark, base_dir) -> DataFrame:
     return checks.team_record_check(_layers(spark, base_dir))
+
+
+# insights
+def season_standings(spark, base_dir) -> DataFrame:
+    return insights.season_standings(_layers(spark, base_dir))
+
+
+def cumulative_standings(spark, base_dir) -> DataFrame:
+    return insights.cumulative_standings(_layers(spark, base_dir))
+
+
+def expected_wins_by_season(spark, base_dir) -> DataFrame:
+    return insights.expected_wins_by_season(_layers(spark, base_dir))
+
+
+def schedule_strength(spark, base_dir) -> DataFrame:
+    return insights.schedule_strength(_layers(spark, base_dir))
+
+
+def close_games(spark, base_dir) -> DataFrame:
+    return insights.close_games(_layers(spark, base_dir))
+
+
+def head_to_head_records(spark, base_dir) -> DataFrame:
+    return insights.head_to_head_records(_layers(spark, base_dir))
+
+
+def league_champions(spark, base_dir) -> DataFrame:
+    return insights.league_champions(_layers(spark, base_dir))
+
+
+def team_name_history(spark, base_dir) -> DataFrame:
+    return insights.team_name_history(_layers(spark, base_dir))
+
+
+def top_scorers_per_week(spark, base_dir) -> DataFrame:
+    return insights.top_scorers_per_week(_layers(spark, base_dir))
+
+
+def player_season_totals(spark, base_dir) -> DataFrame:
+    return insights.player_season_totals(_layers(spark, base_dir))
+
+
+def player_roster_share(spark, base_dir) -> DataFrame:
+    return insights.player_roster_share(_layers(spark, base_dir))
+
+
+def distinct_rostered_players_approx(spark, base_dir) -> DataFrame:
+    return insights.distinct_rostered_players_approx(_layers(spark, base_dir))
+
+
+def weekly_score_quantiles(spark, base_dir) -> DataFrame:
+    return insights.weekly_score_quantiles(_layers(spark, base_dir))
+
+
+def projection_accuracy(spark, base_dir) -> DataFrame:
+    return insights.projection_accuracy(_layers(spark, base_dir))
+
+
+def kickoff_bucket_points(spark, base_dir) -> DataFrame:
+    return insights.kickoff_bucket_points(_layers(spark, base_dir))
+
+
+def rescore_from_rules(spark, base_dir) -> DataFrame:
+    return insights.rescore_from_rules(_layers(spark, base_dir))
+
+
+def lineup_mistakes(spark, base_dir) -> DataFrame:
+    return insights.lineup_mistakes(_layers(spark, base_dir))
+
+
+def lineup_efficiency(spark, base_dir) -> DataFrame:
+    return insights.lineup_efficiency(_layers(spark, base_dir))
+
+
+def manager_efficiency_by_season(spark, base_dir) -> DataFrame:
+    return insights.manager_efficiency_by_season(_layers(spark, base_dir))
+
+
+def waiver_activity(spark, base_dir) -> DataFrame:
+    return insights.waiver_activity(_layers(spark, base_dir))
+
+
+def draft_value(spark, base_dir) -> DataFrame:
+    return insights.draft_value(_layers(spark, base_dir))
+
+
+def stat_corrections(spark, base_dir) -> DataFrame:
+    return insights.stat_corrections(_layers(spark, base_dir))
+
+
+def stg_scoring_rules(spark, base_dir) -> DataFrame:
+    layers = _layers(spark, base_dir)
+    return staging.stg_scoring_rules(layers.current("settings"), layers.lookup("stats"))
+
+
+# exploration
+def filter_domains(spark, base_dir) -> DataFrame:
+    return explore.filter_domains(_layers(spark, base_dir).obt)
+
+
+def self_service_totals(spark, base_dir, rows=("league_id", "season_id", "scoring_period_id"),
+                        values=("points_actual",), value_filters=None,
+                        range_filters=None) -> DataFrame:
+    return explore.self_service_totals(_layers(spark, base_dir).obt, rows, values,
+                                       value_filters, range_filters)
+
+
+def self_service_pivot(spark, base_dir, rows=("league_id", "season_id"),
+                       columns=("is_starter",), values=("points_actual",),
+                       levels=((0,), (1,))) -> DataFrame:
+    return explore.self_service_pivot(_layers(spark, base_dir).obt, rows, columns, values,
+                                      levels)
+
+
+DEFAULT_MART_SQL = """
+SELECT league_id, season_id, team_name, SUM(points_actual) AS points_actual
+FROM obt
+WHERE is_starter = 1
+GROUP BY league_id, season_id, team_name
+"""
+
+
+def mart_sql(spark, base_dir, sql: str = DEFAULT_MART_SQL) -> DataFrame:
+    layers = _layers(spark, base_dir)
+    tables = {**{f"dim_{k}": v for k, v in layers.dims.items()},
+              "dim_time": layers.dim_time, "fct_points": layers.fct_points, "obt": layers.obt}
+    return explore.mart_sql(spark, tables, sql)

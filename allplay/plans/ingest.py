@@ -192,7 +192,7 @@ def league_directory(league_logs: DataFrame, settings_log: DataFrame,
     rec = F.broadcast(stats_lookup.where(F.col("abbrev") == "REC").select(
         F.col("id").alias("stat_id")))
     rec_points = (items.join(rec, F.col("it.statId") == F.col("stat_id"))
-                  .groupBy("league_id").agg(F.min_by("it.points", "pos").alias("rec_points")))
+                  .groupBy("league_id").agg(F.min_by(F.col("it.points").cast("double"), "pos").alias("rec_points")))
     return (per_league.join(named.drop("items"), "league_id", "left")
             .join(rec_points, "league_id", "left")
             .select("league_id", "name", "size", "seasons",

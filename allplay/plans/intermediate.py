@@ -134,7 +134,7 @@ def int_matchups(matchups: DataFrame) -> DataFrame:
     return int_matchups_full(matchups).select(*INT_MATCHUP_COLUMNS)
 
 
-def entry_blocks(roster_entries: DataFrame) -> DataFrame:
+def entry_blocks(roster_entries: DataFrame, carry=()) -> DataFrame:
     """Per roster entry: lineup attributes and the week's actual and projected maps.
 
     Only one-week blocks (split 1) of the body's own season and week count.
@@ -153,7 +153,7 @@ def entry_blocks(roster_entries: DataFrame) -> DataFrame:
                          & (s["externalId"] == F.concat(F.col("season_id").cast("string"),
                                                         F.col("scoring_period_id").cast("string"))))
     return roster_entries.select(
-        "league_id", "season_id", "scoring_period_id", "team_id",
+        *carry, "league_id", "season_id", "scoring_period_id", "team_id",
         F.col(f"{p}.id").alias("player_id"),
         F.col(f"{p}.fullName").alias("player_full_name"),
         F.col("e.lineupSlotId").alias("lineup_slot_id"),
@@ -174,17 +174,18 @@ def _merged_map(blocks: str):
                               lambda k, v: ~F.array_contains(F.map_keys(acc), k))))
 
 
-def player_stat_lines(roster_entries: DataFrame) -> DataFrame:
+def player_stat_lines(roster_entries: DataFrame, carry=()) -> DataFrame:
     """Actual against projected points per (league, week, player, stat).
 
     Both sides come from the same roster entry, so the full outer match on
     stat id is a ``map_zip_with`` inside the row: no join and no shuffle.
     """
-    eb = entry_blocks(roster_entries)
+    carry = list(carry)
+    eb = entry_blocks(roster_entries, carry)
     zipped = F.map_zip_with(_merged_map("actual_blocks"), _merged_map("projected_blocks"),
                             lambda k, a, p: F.struct(a.alias("a"), p.alias("p")))
     return eb.select(
-        "league_id", "season_id", "scoring_period_id", "team_id", "player_id",
+        *carry, "league_id", "season_id", "scoring_period_id", "team_id", "player_id",
         "player_full_name", "lineup_slot_id", "pro_team_id", "default_position_id",
         F.try_element_at("actual_blocks", F.lit(1))["externalId"].cast("bigint").alias("game_id_reported"),
         F.explode(zipped).alias("stat_key", "v"),

@@ -17,10 +17,10 @@ from allplay.functions.columns import url_league_id, url_season_id
 from allplay.sources import payloads
 
 
-def parse(snapshots: DataFrame, schema: str) -> DataFrame:
+def parse(snapshots: DataFrame, schema: str, carry=()) -> DataFrame:
     """League from the URL and the parsed body ``b``."""
     return snapshots.select(
-        "request_url", "request_id", "ts_load",
+        *carry, "request_url", "request_id", "ts_load",
         url_league_id().alias("league_id"),
         F.from_json("res", schema).alias("b"),
     )
@@ -71,17 +71,18 @@ def stg_pro_games(pro_snapshots: DataFrame) -> DataFrame:
     )
 
 
-def roster_entries_raw(roster_snapshots: DataFrame) -> DataFrame:
+def roster_entries_raw(roster_snapshots: DataFrame, carry=()) -> DataFrame:
     """teams[] x roster.entries[] with the body's season and week (struct ``e``)."""
-    teams = parse(roster_snapshots, payloads.ROSTER_SCHEMA).select(
-        "league_id", "request_url", "request_id", "ts_load",
+    carry = list(carry)
+    teams = parse(roster_snapshots, payloads.ROSTER_SCHEMA, carry).select(
+        *carry, "league_id", "request_url", "request_id", "ts_load",
         F.col("b.seasonId").alias("season_id"),
         F.col("b.scoringPeriodId").alias("scoring_period_id"),
         F.explode("b.teams").alias("t"),
     )
     return teams.select(
-        "league_id", "request_url", "request_id", "ts_load", "season_id", "scoring_period_id",
-        F.col("t.id").alias("team_id"),
+        *carry, "league_id", "request_url", "request_id", "ts_load", "season_id",
+        "scoring_period_id", F.col("t.id").alias("team_id"),
         F.explode("t.roster.entries").alias("e"),
     )
 
@@ -172,3 +173,20 @@ def stg_teams(team_snapshots: DataFrame) -> DataFrame:
         F.col("b.scoringPeriodId").alias("scoring_period_id"),
         F.explode("b.teams").alias("t"),
     )
+
+
+def stg_scoring_rules(settings_snapshots: DataFrame, stats_lookup: DataFrame) -> DataFrame:
+    """Points per unit of each stat, from the newest current settings response of each
+    league season; the first item of a repeated stat id counts."""
+    from allplay.operators.snapshots import newest
+    p = parse(settings_snapshots, payloads.SETTINGS_SCHEMA).select(
+        "league_id", F.col("b.seasonId").alias("season_id"), "ts_load", "request_id", "b")
+    latest = newest(p, ["league_id", "season_id"], ["b"])
+    items = latest.select("league_id", "season_id",
+                          F.posexplode("b.settings.scoringSettings.scoringItems").alias("pos", "it"))
+    rules = items.groupBy("league_id", "season_id", F.col("it.statId").alias("stat_id")).agg(
+        F.min_by(F.col("it.points").cast("double"), "pos").alias("points"))
+    labels = F.broadcast(stats_lookup.select(F.col("id").alias("stat_id"),
+                                             F.col("abbrev").alias("stat_abbrev")))
+    return rules.where(F.col("stat_id").isNotNull()).join(labels, "stat_id", "left").select(
+        "league_id", "season_id", "stat_id", "points", "stat_abbrev")

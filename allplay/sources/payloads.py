@@ -14,7 +14,7 @@ teams array<struct<id:int, roster:struct<entries:array<struct<
     proTeamId:int, eligibleSlots:array<int>, injured:boolean,
     stats:array<struct<seasonId:int, scoringPeriodId:int, externalId:string, statSourceId:int,
       statSplitTypeId:int, appliedTotal:{PTS}, appliedStats:map<string,{PTS}>,
-      stats:map<string,double>>>>>>>>>>
+      stats:map<string,decimal(38,18)>>>>>>>>>>
 """
 
 TEAM_SCHEMA = f"""
@@ -40,7 +40,7 @@ seasonId int, scoringPeriodId int,
 status struct<firstScoringPeriod:int, finalScoringPeriod:int, previousSeasons:array<int>>,
 settings struct<name:string, size:int,
   rosterSettings:struct<lineupSlotCounts:map<string,int>>,
-  scoringSettings:struct<scoringItems:array<struct<statId:int, points:double>>>>
+  scoringSettings:struct<scoringItems:array<struct<statId:int, points:decimal(38,18)>>>>
 """
 
 PRO_SCHEDULE_SCHEMA = """
