@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from allplay.operators import changes, explore, totals
-from allplay.plans import checks, ingest, insights, reports, staging
+from allplay.plans import checks, ingest, insights, reports, staging, warehouse
+from allplay.session import scratch_dir
+from allplay.streaming import change_stream, refresh, team_state
 from allplay.plans.layers import Layers
 from allplay.sources.lookups import lookup_listing, read_lookup
 from allplay.sources.raw_logs import (
@@ -367,3 +369,23 @@ def mart_sql(spark, base_dir, sql: str = DEFAULT_MART_SQL) -> DataFrame:
     tables = {**{f"dim_{k}": v for k, v in layers.dims.items()},
               "dim_time": layers.dim_time, "fct_points": layers.fct_points, "obt": layers.obt}
     return explore.mart_sql(spark, tables, sql)
+
+
+# warehouse and streaming
+def warehouse_rebuild(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    return warehouse.rebuild(spark, base_dir, out_dir or scratch_dir(spark, "warehouse"))
+
+
+def incremental_refresh(spark, base_dir, warehouse_dir: str | None = None) -> DataFrame:
+    return refresh.IncrementalRefresh(
+        spark, base_dir, warehouse_dir or scratch_dir(spark, "refresh")).run()
+
+
+def snapshot_change_stream(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    return change_stream.ChangeStream(
+        spark, base_dir, out_dir or scratch_dir(spark, "changes")).run()
+
+
+def current_team_state(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    return team_state.TeamStateMerge(
+        spark, base_dir, out_dir or scratch_dir(spark, "team-state")).run()

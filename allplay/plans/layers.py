@@ -20,12 +20,20 @@ from allplay.sources.raw_logs import read_raw_log
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, logs: DataFrame | None = None):
+        """``logs`` optionally replaces the raw log files: a stacked log with an
+        ``endpoint`` column (for example the landed log). Lookups always come
+        from ``base_dir``."""
         self.spark = spark
         self.base_dir = base_dir
+        self.logs = logs
 
     # raw logs and lookups
     def raw(self, endpoint: str) -> DataFrame:
+        if self.logs is not None:
+            from pyspark.sql import functions as F
+            return self.logs.where(F.col("endpoint") == endpoint).select(
+                "request_id", "ts_load", "request_url", "status_code", "res")
         return read_raw_log(self.spark, self.base_dir, endpoint)
 
     def lookup(self, name: str) -> DataFrame:
