@@ -182,17 +182,24 @@ def player_stat_lines(roster_entries: DataFrame, carry=()) -> DataFrame:
     """
     carry = list(carry)
     eb = entry_blocks(roster_entries, carry)
-    zipped = F.map_zip_with(_merged_map("actual_blocks"), _merged_map("projected_blocks"),
+    actual = _merged_map("actual_blocks")
+    zipped = F.map_zip_with(actual, _merged_map("projected_blocks"),
                             lambda k, a, p: F.struct(a.alias("a"), p.alias("p")))
+    game = F.try_element_at("actual_blocks", F.lit(1))["externalId"].cast("bigint")
     return eb.select(
         *carry, "league_id", "season_id", "scoring_period_id", "team_id", "player_id",
         "player_full_name", "lineup_slot_id", "pro_team_id", "default_position_id",
-        F.try_element_at("actual_blocks", F.lit(1))["externalId"].cast("bigint").alias("game_id_reported"),
+        game.alias("_game"), F.map_keys(actual).alias("_actual_keys"),
         F.explode(zipped).alias("stat_key", "v"),
     ).select(
-        "*", F.col("stat_key").cast("int").alias("stat_id"),
+        *carry, "league_id", "season_id", "scoring_period_id", "team_id", "player_id",
+        "player_full_name", "lineup_slot_id", "pro_team_id", "default_position_id",
+        # the game is an attribute of the actual side: projection-only lines have none
+        F.when(F.array_contains("_actual_keys", F.col("stat_key")), F.col("_game"))
+        .alias("game_id_reported"),
+        F.col("stat_key").cast("int").alias("stat_id"),
         round2("v.a").alias("points_actual"), round2("v.p").alias("points_projected"),
-    ).drop("stat_key", "v")
+    )
 
 
 def pro_team_week_games(games: DataFrame) -> DataFrame:
