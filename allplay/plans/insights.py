@@ -339,7 +339,8 @@ def lineup_mistakes(layers: Layers) -> DataFrame:
                      F.explode(F.array_distinct("eligible_slots")).alias("lineup_slot_id"))
              .groupBy(*LW, "team_id", "lineup_slot_id")
              .agg(F.max("actual").cast(SUM_TYPE).alias("best_bench_points")))
-    return flagged.join(bench, [*LW, "team_id", "lineup_slot_id"], "left")
+    return flagged.join(bench, [*LW, "team_id", "lineup_slot_id"], "left").select(
+        *LW, "team_id", "player_id", "lineup_slot_id", "reason", "best_bench_points")
 
 
 def _cents_to_points(c: str):
