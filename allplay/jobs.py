@@ -20,9 +20,15 @@ from allplay.sources.raw_logs import (
 
 
 def _layers(spark: SparkSession, base_dir: str) -> Layers:
+    """Layers for a job that reads one table's lineage once."""
     return Layers(spark, base_dir)
 
 
+def _shared_layers(spark: SparkSession, base_dir: str) -> Layers:
+    """Layers for a job that reads the stat lines in several branches."""
+    return Layers(spark, base_dir, reuse=True)
+
+
 # staging
 def stg_matchups(spark, base_dir) -> DataFrame:
     return _layers(spark, base_dir).stg_matchups
@@ -103,7 +109,7 @@ def fct_points(spark, base_dir) -> DataFrame:
 
 
 def obt(spark, base_dir) -> DataFrame:
-    return _layers(spark, base_dir).obt
+    return _shared_layers(spark, base_dir).obt
 
 
 # reports
@@ -112,24 +118,24 @@ def latest_scoring_period(spark, base_dir) -> DataFrame:
 
 
 def current_owners(spark, base_dir) -> DataFrame:
-    return reports.current_owners(_layers(spark, base_dir)).select(
+    return reports.current_owners(_shared_layers(spark, base_dir)).select(
         "league_id", "member_id", "member_name", "team_id", "team_name")
 
 
 def owner_week_stats(spark, base_dir) -> DataFrame:
-    return reports.owner_week_stats(_layers(spark, base_dir))
+    return reports.owner_week_stats(_shared_layers(spark, base_dir))
 
 
 def all_time_records(spark, base_dir) -> DataFrame:
-    return reports.all_time_records(_layers(spark, base_dir))
+    return reports.all_time_records(_shared_layers(spark, base_dir))
 
 
 def power_rankings_all_time(spark, base_dir) -> DataFrame:
-    return reports.power_rankings_all_time(_layers(spark, base_dir))
+    return reports.power_rankings_all_time(_shared_layers(spark, base_dir))
 
 
 def luck_report_simple(spark, base_dir) -> DataFrame:
-    return reports.luck_report_simple(_layers(spark, base_dir))
+    return reports.luck_report_simple(_shared_layers(spark, base_dir))
 
 
 def starter_points_per_week(spark, base_dir) -> DataFrame:
@@ -137,11 +143,11 @@ def starter_points_per_week(spark, base_dir) -> DataFrame:
 
 
 def points_per_matchup(spark, base_dir) -> DataFrame:
-    return reports.points_per_matchup(_layers(spark, base_dir))
+    return reports.points_per_matchup(_shared_layers(spark, base_dir))
 
 
 def team_ownership_by_season(spark, base_dir) -> DataFrame:
-    return reports.team_ownership_by_season(_layers(spark, base_dir))
+    return reports.team_ownership_by_season(_shared_layers(spark, base_dir))
 
 
 # ingestion
@@ -212,31 +218,31 @@ def control_totals(spark, base_dir) -> DataFrame:
 
 
 def reconcile_obt(spark, base_dir) -> DataFrame:
-    return checks.reconcile_obt(_layers(spark, base_dir))
+    return checks.reconcile_obt(_shared_layers(spark, base_dir))
 
 
 def reconcile_by_period(spark, base_dir) -> DataFrame:
-    return checks.reconcile_by_period(_layers(spark, base_dir))
+    return checks.reconcile_by_period(_shared_layers(spark, base_dir))
 
 
 def reconcile_by_dim(spark, base_dir, dims=None) -> DataFrame:
-    return checks.reconcile_by_dim(_layers(spark, base_dir), dims)
+    return checks.reconcile_by_dim(_shared_layers(spark, base_dir), dims)
 
 
 def unmatched_dim_keys(spark, base_dir, dims=None) -> DataFrame:
-    return checks.unmatched_dim_keys(_layers(spark, base_dir), dims)
+    return checks.unmatched_dim_keys(_shared_layers(spark, base_dir), dims)
 
 
 def cardinality_checks(spark, base_dir) -> DataFrame:
-    return checks.cardinality_checks(_layers(spark, base_dir))
+    return checks.cardinality_checks(_shared_layers(spark, base_dir))
 
 
 def applied_total_check(spark, base_dir) -> DataFrame:
-    return checks.applied_total_check(_layers(spark, base_dir))
+    return checks.applied_total_check(_shared_layers(spark, base_dir))
 
 
 def starter_points_vs_matchup_score(spark, base_dir) -> DataFrame:
-    return checks.starter_points_vs_matchup_score(_layers(spark, base_dir))
+    return checks.starter_points_vs_matchup_score(_shared_layers(spark, base_dir))
 
 
 def team_record_check(spark, base_dir) -> DataFrame:
@@ -277,19 +283,19 @@ def team_name_history(spark, base_dir) -> DataFrame:
 
 
 def top_scorers_per_week(spark, base_dir) -> DataFrame:
-    return insights.top_scorers_per_week(_layers(spark, base_dir))
+    return insights.top_scorers_per_week(_shared_layers(spark, base_dir))
 
 
 def player_season_totals(spark, base_dir) -> DataFrame:
-    return insights.player_season_totals(_layers(spark, base_dir))
+    return insights.player_season_totals(_shared_layers(spark, base_dir))
 
 
 def player_roster_share(spark, base_dir) -> DataFrame:
-    return insights.player_roster_share(_layers(spark, base_dir))
+    return insights.player_roster_share(_shared_layers(spark, base_dir))
 
 
 def distinct_rostered_players_approx(spark, base_dir) -> DataFrame:
-    return insights.distinct_rostered_players_approx(_layers(spark, base_dir))
+    return insights.distinct_rostered_players_approx(_shared_layers(spark, base_dir))
 
 
 def weekly_score_quantiles(spark, base_dir) -> DataFrame:
@@ -297,35 +303,35 @@ def weekly_score_quantiles(spark, base_dir) -> DataFrame:
 
 
 def projection_accuracy(spark, base_dir) -> DataFrame:
-    return insights.projection_accuracy(_layers(spark, base_dir))
+    return insights.projection_accuracy(_shared_layers(spark, base_dir))
 
 
 def kickoff_bucket_points(spark, base_dir) -> DataFrame:
-    return insights.kickoff_bucket_points(_layers(spark, base_dir))
+    return insights.kickoff_bucket_points(_shared_layers(spark, base_dir))
 
 
 def rescore_from_rules(spark, base_dir) -> DataFrame:
-    return insights.rescore_from_rules(_layers(spark, base_dir))
+    return insights.rescore_from_rules(_shared_layers(spark, base_dir))
 
 
 def lineup_mistakes(spark, base_dir) -> DataFrame:
-    return insights.lineup_mistakes(_layers(spark, base_dir))
+    return insights.lineup_mistakes(_shared_layers(spark, base_dir))
 
 
 def lineup_efficiency(spark, base_dir) -> DataFrame:
-    return insights.lineup_efficiency(_layers(spark, base_dir))
+    return insights.lineup_efficiency(_shared_layers(spark, base_dir))
 
 
 def manager_efficiency_by_season(spark, base_dir) -> DataFrame:
-    return insights.manager_efficiency_by_season(_layers(spark, base_dir))
+    return insights.manager_efficiency_by_season(_shared_layers(spark, base_dir))
 
 
 def waiver_activity(spark, base_dir) -> DataFrame:
-    return insights.waiver_activity(_layers(spark, base_dir))
+    return insights.waiver_activity(_shared_layers(spark, base_dir))
 
 
 def draft_value(spark, base_dir) -> DataFrame:
-    return insights.draft_value(_layers(spark, base_dir))
+    return insights.draft_value(_shared_layers(spark, base_dir))
 
 
 def stat_corrections(spark, base_dir) -> DataFrame:
@@ -339,20 +345,20 @@ def stg_scoring_rules(spark, base_dir) -> DataFrame:
 
 # exploration
 def filter_domains(spark, base_dir) -> DataFrame:
-    return explore.filter_domains(_layers(spark, base_dir).obt)
+    return explore.filter_domains(_shared_layers(spark, base_dir).obt)
 
 
 def self_service_totals(spark, base_dir, rows=("league_id", "season_id", "scoring_period_id"),
                         values=("points_actual",), value_filters=None,
                         range_filters=None) -> DataFrame:
-    return explore.self_service_totals(_layers(spark, base_dir).obt, rows, values,
+    return explore.self_service_totals(_shared_layers(spark, base_dir).obt, rows, values,
                                        value_filters, range_filters)
 
 
 def self_service_pivot(spark, base_dir, rows=("league_id", "season_id"),
                        columns=("is_starter",), values=("points_actual",),
                        levels=((0,), (1,))) -> DataFrame:
-    return explore.self_service_pivot(_layers(spark, base_dir).obt, rows, columns, values,
+    return explore.self_service_pivot(_shared_layers(spark, base_dir).obt, rows, columns, values,
                                       levels)
 
 
@@ -365,7 +371,7 @@ GROUP BY league_id, season_id, team_name
 
 
 def mart_sql(spark, base_dir, sql: str = DEFAULT_MART_SQL) -> DataFrame:
-    layers = _layers(spark, base_dir)
+    layers = _shared_layers(spark, base_dir)
     tables = {**{f"dim_{k}": v for k, v in layers.dims.items()},
               "dim_time": layers.dim_time, "fct_points": layers.fct_points, "obt": layers.obt}
     return explore.mart_sql(spark, tables, sql)
@@ -373,7 +379,8 @@ def mart_sql(spark, base_dir, sql: str = DEFAULT_MART_SQL) -> DataFrame:
 
 # warehouse and streaming
 def warehouse_rebuild(spark, base_dir, out_dir: str | None = None) -> DataFrame:
-    return warehouse.rebuild(spark, base_dir, out_dir or scratch_dir(spark, "warehouse"))
+    return warehouse.rebuild(spark, base_dir, out_dir or scratch_dir(spark, "warehouse"),
+                             _shared_layers(spark, base_dir))
 
 
 def incremental_refresh(spark, base_dir, warehouse_dir: str | None = None) -> DataFrame:

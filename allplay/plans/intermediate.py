@@ -14,7 +14,11 @@ CHICAGO = "America/Chicago"
 
 def int_teams(team_snapshots: DataFrame) -> DataFrame:
     """One typed row per team of each current team response."""
-    t = staging.stg_teams(team_snapshots)
+    return typed_teams(staging.stg_teams(team_snapshots))
+
+
+def typed_teams(t: DataFrame) -> DataFrame:
+    """Typed team columns from :func:`allplay.plans.staging.team_rows` output."""
     o = "t.record.overall"
     c = "t.transactionCounter"
     return t.select(

@@ -2,9 +2,13 @@
 
 ``Layers(spark, base_dir)`` reads the raw logs and lookups under ``base_dir``
 and exposes every staging, intermediate and mart table as a DataFrame
-attribute. Attributes are plain lazy plans: nothing runs until an action, and
-a table used twice in one plan is the same logical subtree, so Spark can reuse
-its exchanges.
+attribute. Attributes are lazy plans: nothing runs until an action.
+
+With ``reuse=True`` the two layers that most reports read several times, the
+parsed roster entries and the stat lines, are checkpointed once (to the shared
+folder named by ``spark.checkpoint.dir``) when first used. Without it, a plan
+that reads the stat lines in several branches would parse the roster JSON
+once per branch; with it, the JSON is parsed once and the lineage is cut.
 """
 
 from __future__ import annotations
@@ -15,18 +19,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from allplay.operators.snapshots import current_snapshots
 from allplay.plans import intermediate, marts, staging
+from allplay.session import checkpoint_dir
 from allplay.sources.lookups import read_lookup
 from allplay.sources.raw_logs import read_raw_log
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, base_dir: str, logs: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, logs: DataFrame | None = None,
+                 reuse: bool = False):
         """``logs`` optionally replaces the raw log files: a stacked log with an
         ``endpoint`` column (for example the landed log). Lookups always come
         from ``base_dir``."""
         self.spark = spark
         self.base_dir = base_dir
         self.logs = logs
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.reuse:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # raw logs and lookups
     def raw(self, endpoint: str) -> DataFrame:
@@ -59,28 +72,36 @@ class Layers:
 
     @cached_property
     def roster_entries_raw(self) -> DataFrame:
-        return staging.roster_entries_raw(self.current("roster"))
+        return self._shared(staging.roster_entries_raw(self.current("roster")))
 
     @cached_property
     def stg_roster_entries(self) -> DataFrame:
+        if self.reuse:
+            return staging.roster_entry_rows(self.roster_entries_raw)
         return staging.stg_roster_entries(self.current("roster"))
 
     @cached_property
     def stg_player_stats(self) -> DataFrame:
+        if self.reuse:
+            return staging.player_stat_blocks(self.roster_entries_raw, self.lookup("slots"))
         return staging.stg_player_stats(self.current("roster"), self.lookup("slots"))
 
     @cached_property
     def stg_scoring_periods(self) -> DataFrame:
         return staging.stg_scoring_periods(self.current("settings"))
 
+    @cached_property
+    def team_bodies(self) -> DataFrame:
+        return self._shared(staging.team_bodies(self.current("team")))
+
     @cached_property
     def stg_members(self) -> DataFrame:
-        return staging.stg_members(self.current("team"))
+        return staging.member_rows(self.team_bodies)
 
     # intermediate
     @cached_property
     def int_teams(self) -> DataFrame:
-        return intermediate.int_teams(self.current("team"))
+        return intermediate.typed_teams(staging.team_rows(self.team_bodies))
 
     @cached_property
     def int_games(self) -> DataFrame:
@@ -100,8 +121,8 @@ class Layers:
 
     @cached_property
     def int_player_stats_full(self) -> DataFrame:
-        return intermediate.int_player_stats_full(
-            self.roster_entries_raw, self.lookup("slots"), self.int_games)
+        return self._shared(intermediate.int_player_stats_full(
+            self.roster_entries_raw, self.lookup("slots"), self.int_games))
 
     @cached_property
     def int_player_stats(self) -> DataFrame:

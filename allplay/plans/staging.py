@@ -89,7 +89,11 @@ def roster_entries_raw(roster_snapshots: DataFrame, carry=()) -> DataFrame:
 
 def stg_roster_entries(roster_snapshots: DataFrame) -> DataFrame:
     """One row per rostered player per league team week."""
-    e = roster_entries_raw(roster_snapshots)
+    return roster_entry_rows(roster_entries_raw(roster_snapshots))
+
+
+def roster_entry_rows(e: DataFrame) -> DataFrame:
+    """Typed entry columns from :func:`roster_entries_raw` output."""
     p = "e.playerPoolEntry.player"
     return e.select(
         "league_id", "season_id", "scoring_period_id", "team_id",
@@ -108,7 +112,11 @@ def stg_roster_entries(roster_snapshots: DataFrame) -> DataFrame:
 
 def stg_player_stats(roster_snapshots: DataFrame, slots: DataFrame) -> DataFrame:
     """One row per stat block of each rostered player, with the lineup slot looked up."""
-    e = roster_entries_raw(roster_snapshots)
+    return player_stat_blocks(roster_entries_raw(roster_snapshots), slots)
+
+
+def player_stat_blocks(e: DataFrame, slots: DataFrame) -> DataFrame:
+    """Stat blocks with slot labels from :func:`roster_entries_raw` output."""
     p = "e.playerPoolEntry.player"
     blocks = e.select(
         "league_id", "season_id", "scoring_period_id", "team_id",
@@ -146,9 +154,19 @@ def stg_scoring_periods(settings_snapshots: DataFrame) -> DataFrame:
 canonical_member_json = F.pandas_udf(pyudf.sorted_json_text, StringType())
 
 
+def team_bodies(team_snapshots: DataFrame) -> DataFrame:
+    """Current team responses parsed once: league from the URL and the body ``b``."""
+    return parse(team_snapshots, payloads.TEAM_SCHEMA)
+
+
 def stg_members(team_snapshots: DataFrame) -> DataFrame:
     """One row per member of each current team response."""
-    rows = parse(team_snapshots, payloads.TEAM_SCHEMA).select(
+    return member_rows(team_bodies(team_snapshots))
+
+
+def member_rows(bodies: DataFrame) -> DataFrame:
+    """Members of parsed team responses (see :func:`team_bodies`)."""
+    rows = bodies.select(
         "league_id",
         F.col("b.seasonId").alias("season_id"),
         F.col("b.scoringPeriodId").alias("scoring_period_id"),
@@ -167,7 +185,12 @@ def stg_members(team_snapshots: DataFrame) -> DataFrame:
 
 def stg_teams(team_snapshots: DataFrame) -> DataFrame:
     """teams[] of each current team response as a struct column ``t``."""
-    return parse(team_snapshots, payloads.TEAM_SCHEMA).select(
+    return team_rows(team_bodies(team_snapshots))
+
+
+def team_rows(bodies: DataFrame) -> DataFrame:
+    """teams[] of parsed team responses as a struct column ``t``."""
+    return bodies.select(
         "league_id", "request_url", "request_id", "ts_load",
         F.col("b.seasonId").alias("season_id"),
         F.col("b.scoringPeriodId").alias("scoring_period_id"),
