@@ -170,17 +170,25 @@ def best_assignment_value(values, eligible, slot_counts) -> int:
     return total
 
 
-def optimal_lineups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One team-week: the best lineup total (in cents) under the league's slot counts."""
-    first = pdf.iloc[0]
-    counts = first["slot_counts"] or {}
-    counts = {int(k): int(c) for k, c in dict(counts).items()
-              if int(k) not in (20, 21) and c is not None}
-    eligible = [set(int(s) for s in (e if e is not None else [])) for e in pdf["eligible_slots"]]
-    values = [int(x) for x in pdf["cents"]]
-    best = best_assignment_value(values, eligible, counts)
-    return pd.DataFrame({
-        "league_id": [first["league_id"]], "season_id": [first["season_id"]],
-        "scoring_period_id": [first["scoring_period_id"]], "team_id": [first["team_id"]],
-        "optimal_cents": [best],
-    })
+def optimal_lineup_cents(rosters: pd.Series, counts: pd.Series) -> pd.Series:
+    """Per team-week: the best lineup total (cents) under the league's slot counts.
+
+    ``rosters`` holds arrays of (cents, eligible_slots) structs, one per non-IR
+    rostered player; ``counts`` maps slot id (text) -> places. Bench (20) and
+    injured reserve (21) places are not part of a lineup.
+    """
+    out = []
+    for roster, cnt in zip(rosters, counts):
+        slot_counts = {}
+        if cnt is not None:
+            items = cnt.items() if isinstance(cnt, dict) else cnt
+            for k, c in items:
+                if c is not None and int(k) not in (20, 21):
+                    slot_counts[int(k)] = int(c)
+        values, eligible = [], []
+        for p in (roster if roster is not None else []):
+            values.append(int(p["cents"]))
+            slots = p["eligible_slots"]
+            eligible.append(set(int(x) for x in (slots if slots is not None else [])))
+        out.append(best_assignment_value(values, eligible, slot_counts))
+    return pd.Series(out, dtype="int64")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from allplay.functions import pyudf
 from allplay.functions.columns import BENCH_SLOT, IR_SLOT, is_starter, round2, safe_ratio
@@ -24,6 +24,8 @@ from allplay.sources import payloads
 
 LW = ["league_id", "season_id", "scoring_period_id"]
 
+optimal_lineup_udf = F.pandas_udf(pyudf.optimal_lineup_cents, LongType())
+
 
 def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0))
@@ -348,6 +350,12 @@ def _cents_to_points(c: str):
 
 
 def lineup_efficiency(layers: Layers) -> DataFrame:
+    """Started points against the best lineup each team-week's roster allowed.
+
+    A roster is bounded by league rules (tens of players), so each team-week's
+    players are gathered into one array and the exact optimum is computed by
+    a vectorised UDF that solves many team-weeks per Arrow batch.
+    """
     e = layers.stg_roster_entries.where(
         F.coalesce(F.col("lineup_slot_id"), F.lit(-1)) != IR_SLOT)
     points = player_week_points(layers).select(*LW, "team_id", "player_id", "actual")
@@ -355,22 +363,19 @@ def lineup_efficiency(layers: Layers) -> DataFrame:
         *LW).distinct()
     counts = newest(_settings_by_week(layers), LW, ["b"]).select(
         *LW, F.col("b.settings.rosterSettings.lineupSlotCounts").alias("slot_counts"))
+    cents = (F.coalesce(F.col("actual"), F.lit(0)) * 100).cast("bigint")
     players = (e.join(scored_weeks, LW, "left_semi")
                .join(points, [*LW, "team_id", "player_id"], "left")
-               .join(counts, LW, "left")
-               .select(*LW, "team_id", "lineup_slot_id", "eligible_slots", "slot_counts",
-                       (F.coalesce(F.col("actual"), F.lit(0)) * 100).cast("bigint").alias("cents")))
-    schema = StructType([
-        StructField("league_id", LongType()), StructField("season_id", IntegerType()),
-        StructField("scoring_period_id", IntegerType()), StructField("team_id", IntegerType()),
-        StructField("optimal_cents", LongType())])
-    optimal = players.groupBy(*LW, "team_id").applyInPandas(pyudf.optimal_lineups, schema)
-    actual = players.groupBy(*LW, "team_id").agg(
+               .select(*LW, "team_id", "lineup_slot_id", "eligible_slots", cents.alias("cents")))
+    teams = players.groupBy(*LW, "team_id").agg(
         F.sum(F.when(is_starter("lineup_slot_id") == 1, F.col("cents")).otherwise(0))
-        .alias("actual_cents"))
-    j = actual.join(optimal, [*LW, "team_id"])
-    out = j.select(*LW, "team_id", _cents_to_points("actual_cents").alias("actual_points"),
-                   _cents_to_points("optimal_cents").alias("optimal_points"))
+        .alias("actual_cents"),
+        F.collect_list(F.struct("cents", "eligible_slots")).alias("roster"))
+    solved = teams.join(counts, LW, "left").select(
+        *LW, "team_id", "actual_cents",
+        optimal_lineup_udf("roster", "slot_counts").alias("optimal_cents"))
+    out = solved.select(*LW, "team_id", _cents_to_points("actual_cents").alias("actual_points"),
+                        _cents_to_points("optimal_cents").alias("optimal_points"))
     return out.select("*", (F.col("optimal_points") - F.col("actual_points")).cast(SUM_TYPE)
                       .alias("points_left"),
                       safe_ratio("actual_points", "optimal_points").alias("efficiency"))

@@ -4,11 +4,12 @@
 and exposes every staging, intermediate and mart table as a DataFrame
 attribute. Attributes are lazy plans: nothing runs until an action.
 
-With ``reuse=True`` the two layers that most reports read several times, the
-parsed roster entries and the stat lines, are checkpointed once (to the shared
-folder named by ``spark.checkpoint.dir``) when first used. Without it, a plan
-that reads the stat lines in several branches would parse the roster JSON
-once per branch; with it, the JSON is parsed once and the lineage is cut.
+With ``reuse=True`` the layers that most reports read several times (the
+parsed roster entries, the parsed team responses and the stat lines) are
+written once as Parquet to a new folder under ``spark.checkpoint.dir`` when
+first used, and read back from there. Without it, a plan that reads the stat
+lines in several branches would parse the roster JSON once per branch; with
+it, the JSON is parsed once, the lineage is cut, and later reads prune columns.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from allplay.operators.snapshots import current_snapshots
 from allplay.plans import intermediate, marts, staging
-from allplay.session import checkpoint_dir
+from allplay.session import materialize
 from allplay.sources.lookups import read_lookup
 from allplay.sources.raw_logs import read_raw_log
 
@@ -35,11 +36,10 @@ class Layers:
         self.logs = logs
         self.reuse = reuse
 
-    def _shared(self, df: DataFrame) -> DataFrame:
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
         if not self.reuse:
             return df
-        checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return materialize(self.spark, df, name)
 
     # raw logs and lookups
     def raw(self, endpoint: str) -> DataFrame:
@@ -72,7 +72,7 @@ class Layers:
 
     @cached_property
     def roster_entries_raw(self) -> DataFrame:
-        return self._shared(staging.roster_entries_raw(self.current("roster")))
+        return self._shared(staging.roster_entries_raw(self.current("roster")), "roster-entries")
 
     @cached_property
     def stg_roster_entries(self) -> DataFrame:
@@ -92,7 +92,7 @@ class Layers:
 
     @cached_property
     def team_bodies(self) -> DataFrame:
-        return self._shared(staging.team_bodies(self.current("team")))
+        return self._shared(staging.team_bodies(self.current("team")), "team-bodies")
 
     @cached_property
     def stg_members(self) -> DataFrame:
@@ -122,7 +122,7 @@ class Layers:
     @cached_property
     def int_player_stats_full(self) -> DataFrame:
         return self._shared(intermediate.int_player_stats_full(
-            self.roster_entries_raw, self.lookup("slots"), self.int_games))
+            self.roster_entries_raw, self.lookup("slots"), self.int_games), "stat-lines")
 
     @cached_property
     def int_player_stats(self) -> DataFrame:

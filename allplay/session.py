@@ -60,3 +60,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     path = os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(4).hex()}")
     return path
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage (as ``checkpoint()`` does) but stores the rows in a
+    columnar format, so later reads prune columns and push filters down.
+    """
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -20,19 +20,20 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def append_landed(spark: SparkSession, logs: DataFrame, path: str) -> DataFrame:
+def append_landed(spark: SparkSession, logs: DataFrame, path: str, tag: str = "manual") -> DataFrame:
     """Append rows of ``logs`` whose (endpoint, request_id) is not yet landed.
 
-    The new rows are checkpointed before the write, so the anti-join and the
-    append see the same state of the landed log. Returns the new rows.
+    Appended rows carry ``landing_tag``; the rows landed under ``tag`` are
+    returned (read back from the log). A stream passes its batch id as the
+    tag, so a batch replayed after a failed attempt still finds the rows that
+    attempt had already landed.
     """
-    rows = landed_rows(logs, keep_body=True)
+    rows = landed_rows(logs, keep_body=True).withColumn("landing_tag", F.lit(tag))
     if path_exists(spark, path):
         seen = read_landed(spark, path).select("endpoint", "request_id")
         rows = rows.join(seen, ["endpoint", "request_id"], "left_anti")
-    rows = rows.checkpoint(eager=True)
-    (rows.write.mode("append").partitionBy(*LANDED_PARTITIONS).parquet(path))
-    return rows
+    rows.write.mode("append").partitionBy(*LANDED_PARTITIONS).parquet(path)
+    return read_landed(spark, path).where(F.col("landing_tag") == tag)
 
 
 def landed_as_logs(landed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from allplay.functions.columns import round2, url_league_id
 from allplay.operators.snapshots import newest, valid_rows
+from allplay.session import materialize
 from allplay.sources import payloads
 from allplay.sources.landing import league_bucket, write_table
 from allplay.sources.storage import path_exists
@@ -59,7 +60,7 @@ class TeamStateMerge:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         cand = merge_newest(team_candidates(batch)).withColumn("league_bucket", league_bucket())
-        cand = cand.checkpoint(eager=True)
+        cand = materialize(spark, cand, "team-state-batch")
         if cand.isEmpty():
             return
         touched = cand.select("league_bucket").distinct()
@@ -71,8 +72,8 @@ class TeamStateMerge:
                                                   allowMissingColumns=True)
                                   .drop("league_bucket")).withColumn(
                 "league_bucket", league_bucket())
-        write_table(merged.checkpoint(eager=True), self.state_path, ["league_bucket"],
-                    dynamic=True)
+        write_table(materialize(spark, merged, "team-state-merged"), self.state_path,
+                    ["league_bucket"], dynamic=True)
 
     def run(self) -> DataFrame:
         stream = log_stream(self.spark, self.source_dir, "team", self.max_files_per_trigger)

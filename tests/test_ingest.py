@@ -39,8 +39,8 @@ def test_landing_replay_adds_nothing(spark, workdir):
     folder = small_logs(os.path.join(workdir, "logs"))
     target = os.path.join(workdir, "landed")
     logs = read_raw_logs(spark, folder)
-    assert append_landed(spark, logs, target).count() == 7
-    assert append_landed(spark, logs, target).count() == 0
+    assert append_landed(spark, logs, target, tag="first").count() == 7
+    assert append_landed(spark, logs, target, tag="second").count() == 0
     assert spark.read.parquet(target).count() == 7
 
 
