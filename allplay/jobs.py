@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from allplay.operators import changes, explore, totals
-from allplay.plans import checks, ingest, insights, reports, staging, warehouse
+from allplay.plans import checks, ingest, insights, models, reports, staging, warehouse
 from allplay.session import scratch_dir
 from allplay.streaming import change_stream, refresh, team_state
 from allplay.plans.layers import Layers
@@ -396,3 +396,12 @@ def snapshot_change_stream(spark, base_dir, out_dir: str | None = None) -> DataF
 def current_team_state(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     return team_state.TeamStateMerge(
         spark, base_dir, out_dir or scratch_dir(spark, "team-state")).run()
+
+
+# model-based reports
+def player_clustering(spark, base_dir, k: int = 8) -> DataFrame:
+    return models.player_clustering(_shared_layers(spark, base_dir), k=k)
+
+
+def live_win_probability(spark, base_dir) -> DataFrame:
+    return models.live_win_probability(_shared_layers(spark, base_dir))
