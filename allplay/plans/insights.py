@@ -15,6 +15,7 @@ from allplay.functions import pyudf
 from allplay.functions.columns import BENCH_SLOT, IR_SLOT, is_starter, round2, safe_ratio
 from allplay.functions.columns import url_league_id
 from allplay.operators.changes import valid_versions
+from allplay.operators.ordering import with_previous
 from allplay.operators.snapshots import newest, valid_rows, with_url_parts
 from allplay.operators.totals import SUM_TYPE
 from allplay.plans.intermediate import int_teams, player_stat_lines, pro_team_week_games
@@ -444,11 +445,10 @@ def stat_corrections(layers: Layers) -> DataFrame:
     distinct body taking part in such a pair is parsed once.
     """
     log = layers.raw("roster").withColumn("endpoint", F.lit("roster"))
-    w = Window.partitionBy("request_url").orderBy("ts_load", "request_id")
-    pairs = valid_versions(log).select(
-        "request_url", "request_id", "ts_load", "body_sha",
-        F.lag("request_id").over(w).alias("previous_request_id"),
-        F.lag("body_sha").over(w).alias("previous_body_sha"),
+    pairs = with_previous(valid_versions(log), ["request_url"], ("ts_load", "request_id"),
+                          ["request_id", "body_sha"]).select(
+        "request_url", "request_id", "ts_load", "body_sha", "previous_request_id",
+        "previous_body_sha",
     ).where(F.col("previous_body_sha").isNotNull()
             & (F.col("previous_body_sha") != F.col("body_sha")))
     needed = (pairs.select(F.col("body_sha").alias("sha"))
