@@ -288,7 +288,7 @@ def projection_accuracy(layers: Layers) -> DataFrame:
 
 def kickoff_bucket_points(layers: Layers) -> DataFrame:
     starters = layers.int_player_stats.where(F.col("is_starter") == 1)
-    games = layers.int_games.select("season_id", "game_id", "game_tod", "game_dow")
+    games = F.broadcast(layers.int_games.select("season_id", "game_id", "game_tod", "game_dow"))
     j = starters.join(games, ["season_id", "game_id"], "left")
     agg = j.groupBy("league_id", "season_id", "game_tod", "game_dow").agg(
         F.count_distinct("scoring_period_id", "player_id").alias("player_weeks"),
@@ -328,7 +328,7 @@ def rescore_from_rules(layers: Layers) -> DataFrame:
 # ---------------------------------------------------------------- lineups
 def lineup_mistakes(layers: Layers) -> DataFrame:
     e = layers.stg_roster_entries
-    games = pro_team_week_games(layers.int_games)
+    games = F.broadcast(pro_team_week_games(layers.int_games))
     starters = e.where(is_starter("lineup_slot_id") == 1)
     with_game = starters.join(games, ["season_id", "scoring_period_id", "pro_team_id"], "left")
     reason = (F.when(F.col("team_game_id").isNull(), "bye")

@@ -229,7 +229,10 @@ def int_player_stats_full(roster_entries: DataFrame, slots: DataFrame,
     slot_lookup = F.broadcast(slots.select(
         F.col("id").alias("lineup_slot_id"), F.col("abbrev").alias("position_abbrev"),
         F.col("bench").alias("is_on_bench")))
-    team_games = pro_team_week_games(games)
+    # One row per (season, week, pro team): its size is bounded by the seasons on
+    # record times the pro teams and weeks of a season, whatever the number of
+    # leagues, so it is broadcast and the stat lines are never shuffled for it.
+    team_games = F.broadcast(pro_team_week_games(games))
     joined = (lines.join(slot_lookup, "lineup_slot_id", "left")
               .join(team_games, ["season_id", "scoring_period_id", "pro_team_id"], "left"))
     imputed = F.col("game_id_reported").isNull() & F.col("team_game_id").isNotNull()

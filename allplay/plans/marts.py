@@ -128,8 +128,11 @@ def obt(fact: DataFrame, dims: dict) -> DataFrame:
         "is_regular_season", "is_playoffs", "team_won", "team_lost", "team_tied", "team_points",
         "opponent_points", "all_play_wins", "all_play_losses", "all_play_ties", "power_rank")
     mem = dims["members"].select("member_key", "member_id", "member_name")
-    wide = (fact.join(g, "game_key", "left").join(p, "player_key", "left")
-            .join(s, "stat_key", "left").join(t, "team_key", "left")
+    # Games and stats are per pro game (bounded by seasons, not by leagues), so they
+    # are broadcast; players, teams, matchups and members grow with the number of
+    # leagues and are left to adaptive execution.
+    wide = (fact.join(F.broadcast(g), "game_key", "left").join(p, "player_key", "left")
+            .join(F.broadcast(s), "stat_key", "left").join(t, "team_key", "left")
             .join(m, "matchup_key", "left").join(mem, "member_key", "left"))
     wide = wide.withColumn("team_id", F.coalesce("_player_team", "_team_team", "_matchup_team"))
     return wide.select(*OBT_COLUMNS)
