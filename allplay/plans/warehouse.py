@@ -38,7 +38,5 @@ def rebuild(spark: SparkSession, base_dir: str, out_dir: str,
         write_table(df, path, parts)
         written = spark.read.parquet(path).select(*df.columns)
         layers.__dict__[name] = written
-        if name == "int_player_stats":
-            layers.__dict__["int_player_stats_full"] = None
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
