@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from allplay.operators import changes, explore, totals
 from allplay.plans import checks, ingest, insights, models, reports, staging, warehouse
 from allplay.session import scratch_dir
+from allplay.sources.landing import append_landed, write_quarantine
 from allplay.streaming import change_stream, refresh, team_state
 from allplay.plans.layers import Layers
 from allplay.sources.lookups import lookup_listing, read_lookup
@@ -155,12 +156,22 @@ def _logs(spark, base_dir, endpoints=ALL_ENDPOINTS) -> DataFrame:
     return read_raw_logs(spark, base_dir, endpoints)
 
 
-def landed_responses(spark, base_dir) -> DataFrame:
-    return ingest.landed_rows(_logs(spark, base_dir))
+LANDED_COLUMNS = ["endpoint", "request_id", "ts_load", "request_url", "league_id", "season_id",
+                  "scoring_period_id", "status_code", "is_valid", "body_sha256"]
 
 
-def bad_responses(spark, base_dir) -> DataFrame:
-    return ingest.bad_responses(_logs(spark, base_dir))
+def landed_responses(spark, base_dir, landed_path: str | None = None) -> DataFrame:
+    """Append the logs to a landed log (replays add nothing) and return its rows."""
+    path = landed_path or scratch_dir(spark, "landed")
+    append_landed(spark, _logs(spark, base_dir), path, tag="landing")
+    return spark.read.parquet(path).select(*LANDED_COLUMNS)
+
+
+def bad_responses(spark, base_dir, quarantine_path: str | None = None) -> DataFrame:
+    """Write the responses that cannot be staged to a quarantine table and return it."""
+    path = quarantine_path or scratch_dir(spark, "quarantine")
+    write_quarantine(_logs(spark, base_dir), path)
+    return spark.read.parquet(path).select(*ingest.BAD_COLUMNS)
 
 
 def latest_snapshots(spark, base_dir) -> DataFrame:

@@ -26,6 +26,10 @@ def landed_rows(logs: DataFrame, keep_body: bool = False) -> DataFrame:
     return with_url_parts(logs).select(*cols).dropDuplicates(["endpoint", "request_id"])
 
 
+BAD_COLUMNS = ["endpoint", "request_id", "request_url", "ts_load", "league_id", "season_id",
+               "scoring_period_id", "status_code", "reason", "body_prefix"]
+
+
 def bad_responses(logs: DataFrame) -> DataFrame:
     """Rows that cannot be staged, with the first reason that applies."""
     status_ok = F.col("status_code").between(200, 299)
