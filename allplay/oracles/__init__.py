@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file in this folder computes the same rows as the query
 of that name, directly from the raw tables registered as views under their

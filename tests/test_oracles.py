@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Each job with expected-result SQL returns the same rows as that SQL run by DuckDB."""
 
 import pytest
 
@@ -15,7 +15,7 @@ def con():
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, con, name):
+def test_matches_expected_sql(spark, con, name):
     base = scale_dir("sf0.01")
     df = getattr(jobs, name)(spark, base)
     assert_same(df, con, ORACLES[name])
