@@ -36,6 +36,29 @@ class Layers:
         self.logs = logs
         self.reuse = reuse
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse_dir: str, base_dir: str,
+                       reuse: bool = True) -> "Layers":
+        """Layers whose tables are read from a rebuilt warehouse where present.
+
+        Tables written by :func:`allplay.plans.warehouse.rebuild` under
+        ``warehouse_dir`` are read from there (so reports scan Parquet marts);
+        anything else is still built from the raw logs under ``base_dir``.
+        """
+        import os
+
+        from allplay.plans.warehouse import BUILD_ORDER
+        from allplay.sources.storage import path_exists
+
+        layers = cls(spark, base_dir, reuse=reuse)
+        for name in BUILD_ORDER:
+            path = os.path.join(warehouse_dir, name)
+            if path_exists(spark, path):
+                df = spark.read.parquet(path)
+                built = getattr(cls, name).func(cls(spark, base_dir))
+                layers.__dict__[name] = df.select(*built.columns)
+        return layers
+
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         if not self.reuse:
             return df

@@ -55,3 +55,17 @@ def test_rebuild_counts_equal_each_job(spark, workdir):
     again = {r.table_name: r.row_count for r in jobs.warehouse_rebuild(spark, base, out).collect()}
     assert again == counts
     assert spark.read.parquet(os.path.join(out, "fct_points")).count() == counts["fct_points"]
+
+
+def test_reports_over_rebuilt_warehouse(spark, workdir):
+    from allplay.plans import reports
+    from allplay.plans.layers import Layers
+    from tests.support import spark_rows
+
+    base = scale_dir("sf0.001")
+    out = os.path.join(workdir, "wh2")
+    jobs.warehouse_rebuild(spark, base, out)
+    layers = Layers.from_warehouse(spark, out, base)
+    assert "wh2" in layers.int_player_stats.inputFiles()[0]
+    got = reports.power_rankings_all_time(layers)
+    assert spark_rows(got) == spark_rows(jobs.power_rankings_all_time(spark, base))
