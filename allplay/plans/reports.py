@@ -17,21 +17,45 @@ from allplay.plans.layers import Layers
 LEAGUE_WEEK = ["league_id", "season_id", "scoring_period_id"]
 
 
+def team_week_summary(player_stats: DataFrame) -> DataFrame:
+    """Stat lines reduced to one row per team-week: line counts and starter points.
+
+    The ranking chain reads this one aggregate in several branches (latest
+    scored week, teams with lines, starter points), so Spark computes its
+    exchange once and reuses it.
+    """
+    starter = F.col("is_starter") == 1
+    return player_stats.groupBy(*LEAGUE_WEEK, "team_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("points_actual").alias("actual_lines"),
+        F.count(F.when(starter, 1)).alias("starter_lines"),
+        F.sum(F.when(starter, F.col("points_actual"))).alias("starter_points"))
+
+
+def latest_from_summary(summary: DataFrame) -> DataFrame:
+    return (summary.where(F.col("actual_lines") > 0)
+            .groupBy("league_id")
+            .agg(F.max(F.struct("season_id", "scoring_period_id")).alias("w"))
+            .select("league_id", "w.season_id", "w.scoring_period_id"))
+
+
 def latest_scoring_period(player_stats: DataFrame) -> DataFrame:
     """Per league, the largest (season, week) with a non-null actual line."""
-    return (
-        player_stats.where(F.col("points_actual").isNotNull())
-        .groupBy("league_id")
-        .agg(F.max(F.struct("season_id", "scoring_period_id")).alias("w"))
-        .select("league_id", "w.season_id", "w.scoring_period_id")
-    )
+    return latest_from_summary(team_week_summary(player_stats))
+
+
+def _summary(layers: Layers) -> DataFrame:
+    if "_team_week_summary" not in layers.__dict__:
+        layers.__dict__["_team_week_summary"] = team_week_summary(layers.int_player_stats)
+    return layers.__dict__["_team_week_summary"]
 
 
 def current_owners(layers: Layers) -> DataFrame:
     """Owners of a team with fact lines in their league's latest scored week."""
-    latest = latest_scoring_period(layers.int_player_stats)
-    teams_with_lines = layers.int_player_stats.join(latest, LEAGUE_WEEK, "left_semi").select(
-        *LEAGUE_WEEK, "team_id").distinct()
+    summary = _summary(layers)
+    latest = latest_from_summary(summary)
+    teams_with_lines = summary.join(latest, LEAGUE_WEEK, "left_semi").select(
+        *LEAGUE_WEEK, "team_id")
     teams = (layers.int_teams.join(latest, LEAGUE_WEEK, "left_semi")
              .join(teams_with_lines, [*LEAGUE_WEEK, "team_id"], "left_semi")
              .where(F.col("primary_owner").isNotNull()))
@@ -49,14 +73,12 @@ def current_owners(layers: Layers) -> DataFrame:
 
 def owner_week_stats(layers: Layers) -> DataFrame:
     """One row per current owner and regular-season week up to the latest scored week."""
-    latest = latest_scoring_period(layers.int_player_stats).select(
+    summary = _summary(layers)
+    latest = latest_from_summary(summary).select(
         "league_id", F.struct("season_id", "scoring_period_id").alias("_latest"))
     owners = current_owners(layers).select("league_id", "member_id")
-    starter_weeks = (
-        layers.int_player_stats.where(F.col("is_starter") == 1)
-        .groupBy(*LEAGUE_WEEK, "team_id")
-        .agg(F.sum("points_actual").alias("starter_points"))
-    )
+    starter_weeks = summary.where(F.col("starter_lines") > 0).select(
+        *LEAGUE_WEEK, "team_id", "starter_points")
     owned = (layers.team_owners.where(F.col("owner_id").isNotNull())
              .join(owners.withColumnRenamed("member_id", "owner_id"), ["league_id", "owner_id"],
                    "left_semi"))
