@@ -7,4 +7,4 @@ rankings, luck, standings, lineup efficiency, ...) and reconciliation checks
 are built on top, all as DataFrame plans that Catalyst optimises.
 """
 
-__all__ = ["session", "warehouse"]
+__all__ = ["jobs", "session"]
