@@ -67,6 +67,22 @@ def equivalence_fingerprint(texts: pd.Series) -> pd.Series:
     return texts.map(one)
 
 
+def plain_difference(a, b, path):
+    """A path where two values differ under plain equality (list order counts)."""
+    if isinstance(a, dict) and isinstance(b, dict):
+        for k in sorted(set(a) | set(b)):
+            if k not in a or k not in b:
+                return f"{path}.{k}"
+            if plain_form(a[k]) != plain_form(b[k]):
+                return plain_difference(a[k], b[k], f"{path}.{k}")
+        return path
+    if isinstance(a, list) and isinstance(b, list) and len(a) == len(b):
+        for i, (x, y) in enumerate(zip(a, b)):
+            if plain_form(x) != plain_form(y):
+                return plain_difference(x, y, f"{path}.{i}")
+    return path
+
+
 def first_difference(a, b, path="$"):
     """A path where two JSON values differ under content equivalence, or None."""
     if isinstance(a, dict) and isinstance(b, dict):
@@ -84,7 +100,7 @@ def first_difference(a, b, path="$"):
             return path
         for i, (x, y) in enumerate(zip(a, b)):
             if plain_form(x) != plain_form(y):
-                return f"{path}.{i}"
+                return plain_difference(x, y, f"{path}.{i}")
         return path
     return None if plain_form(a) == plain_form(b) else path
 

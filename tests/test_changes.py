@@ -32,7 +32,7 @@ def test_equivalence(a, b, expected):
 def test_difference_path():
     a = {"schedule": [{"winner": "HOME"}, {"winner": "AWAY"}], "id": 1}
     b = {"schedule": [{"winner": "HOME"}, {"winner": "TIE"}], "id": 1}
-    assert first_difference(a, b) == "$.schedule.1"
+    assert first_difference(a, b) == "$.schedule.1.winner"
     assert first_difference({"a": 1}, {"b": 1}) == "$.a"
 
 
