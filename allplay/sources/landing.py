@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allplay.functions.columns import url_season_id
 from allplay.plans.ingest import bad_responses, landed_rows
 from allplay.sources.storage import path_exists
 
@@ -30,12 +31,29 @@ def append_landed(spark: SparkSession, logs: DataFrame, path: str, tag: str = "m
     """
     rows = landed_rows(logs, keep_body=True).withColumn("landing_tag", F.lit(tag))
     if path_exists(spark, path):
-        seen = read_landed(spark, path).select("endpoint", "request_id")
+        seen = read_landed(spark, path).where(_partitions_of(logs)).select(
+            "endpoint", "request_id")
         rows = rows.join(seen, ["endpoint", "request_id"], "left_anti")
     rows.write.mode("append").partitionBy(*LANDED_PARTITIONS).parquet(path)
     return read_landed(spark, path).where(F.col("landing_tag") == tag)
 
 
+def _partitions_of(logs: DataFrame):
+    """Filter on the landed log's (endpoint, season) partitions that ``logs`` can hit.
+
+    A request id always belongs to one URL, hence to one partition, so looking
+    for earlier copies only there is exact, and the scan is pruned to those
+    partitions. The set is bounded by endpoints times seasons and is read from
+    the URLs alone, without parsing bodies.
+    """
+    parts = logs.select("endpoint", url_season_id().alias("season_id")).distinct().collect()
+    cond = F.lit(False)
+    for p in parts:
+        cond = cond | ((F.col("endpoint") == p.endpoint)
+                       & F.col("season_id").eqNullSafe(F.lit(p.season_id)))
+    return cond
+
+
 def landed_as_logs(landed: DataFrame) -> DataFrame:
     """The landed log back in the raw envelope shape (plus endpoint)."""
     return landed.select("request_id", "ts_load", "request_url", "status_code", "res", "endpoint")
