@@ -44,10 +44,13 @@ def url_scoring_period_id(url="request_url") -> Column:
 def is_json_object(res="res") -> Column:
     """True when the text parses as a JSON object.
 
-    ``json_object_keys`` tokenises the whole document and yields NULL for
-    malformed text and for any value that is not an object.
+    The text is parsed as a value within an array, so that anything after the
+    object (more text, another brace) makes the whole malformed. Single quotes
+    and repeated keys are malformed too.
     """
-    return F.coalesce(F.json_object_keys(_col(res)).isNotNull(), F.lit(False))
+    text = _col(res)
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit("}]")))
+    return F.coalesce(text.rlike(r"^\s*\{") & wrapped.isNotNull(), F.lit(False))
 
 
 def is_valid_response(status="status_code", res="res") -> Column:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_PIVOT_LEVELS = 1000
-
 
 def filter_values(df: DataFrame, filters: dict | None) -> DataFrame:
     """AND of IN-lists; a scalar is a one-item list and an empty list sets no condition."""
@@ -67,20 +65,18 @@ def self_service_pivot(df: DataFrame, rows, columns, values=("points_actual",),
     """Totals spread over one or more pivot columns; headers are 'measure / v1 / v2'.
 
     Pass ``levels`` (list of value tuples) to fix the output columns; otherwise
-    the distinct levels are discovered, refusing more than MAX_PIVOT_LEVELS.
+    every distinct level becomes a column. Rows with a NULL in ``rows`` are dropped.
     """
     rows, columns, values = list(rows), list(columns), list(values)
     df = filter_ranges(filter_values(df, value_filters), range_filters)
     label = F.concat_ws(" / ", *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
                                  for c in columns])
-    df = df.withColumn("_level", label)
+    df = df.dropna(subset=rows).withColumn("_level", label) if rows else df.withColumn("_level", label)
     if levels is None:
-        found = df.select("_level").distinct().limit(MAX_PIVOT_LEVELS + 1).collect()
-        if len(found) > MAX_PIVOT_LEVELS:
-            raise ValueError(f"more than {MAX_PIVOT_LEVELS} pivot levels; pass levels")
-        levels = sorted(r[0] for r in found)
+        levels = sorted(r[0] for r in df.select("_level").distinct().collect())
     else:
-        levels = [" / ".join("null" if v is None else str(v) for v in
+        text = lambda v: "null" if v is None else str(v).lower() if isinstance(v, bool) else str(v)
+        levels = [" / ".join(text(v) for v in
                              (lv if isinstance(lv, (list, tuple)) else [lv])) for lv in levels]
     aggs = [F.sum(v).alias(v) for v in values]
     piv = df.groupBy(*rows).pivot("_level", levels).agg(*aggs)

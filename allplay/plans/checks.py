@@ -109,7 +109,7 @@ def unmatched_dim_keys(layers: Layers, dims=None) -> DataFrame:
                      .select(F.lit(d).alias("dim"), F.lit("fact_only").alias("side"), "dim_key",
                              "w.season_id", "w.scoring_period_id", "fact_lines",
                              "points_actual"))
-        dim_only = (dim.join(fact.select("dim_key"), "dim_key", "left_anti")
+        dim_only = (dim.join(fact.select("dim_key").distinct(), "dim_key", "left_anti")
                     .groupBy("dim_key").agg(
                         F.min(F.struct("season_id", "scoring_period_id")).alias("w"))
                     .select(F.lit(d).alias("dim"), F.lit("dim_only").alias("side"), "dim_key",

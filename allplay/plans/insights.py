@@ -236,7 +236,7 @@ def player_season_totals(layers: Layers) -> DataFrame:
 
 def player_roster_share(layers: Layers) -> DataFrame:
     e = layers.stg_roster_entries
-    leagues = e.groupBy("season_id", "scoring_period_id").agg(
+    leagues = layers.roster_teams.groupBy("season_id", "scoring_period_id").agg(
         F.count_distinct("league_id").alias("leagues"))
     per_league = e.where(F.col("player_id").isNotNull()).groupBy(
         "season_id", "scoring_period_id", "player_id", "league_id").agg(
@@ -317,7 +317,8 @@ def rescore_from_rules(layers: Layers) -> DataFrame:
         F.min_by("it.points", "pos").alias("rule"))
     j = lines.join(rules, [*LW, "stat_id"], "left").where(
         F.col("applied").isNotNull() | (F.col("raw").isNotNull() & F.col("rule").isNotNull()))
-    rescored = round2(F.col("raw") * F.col("rule"))
+    # operands narrow enough for the product to keep all its places until it is rounded
+    rescored = round2(F.col("raw").cast("decimal(18,9)") * F.col("rule").cast("decimal(18,9)"))
     out = j.select(*LW, "player_id", "stat_id", F.col("raw").cast("double").alias("raw_value"),
                    F.col("rule").cast("double").alias("rule_points"),
                    rescored.alias("rescored_points"), round2("applied").alias("applied_points"))
@@ -417,7 +418,9 @@ def waiver_activity(layers: Layers) -> DataFrame:
 
 def draft_value(layers: Layers) -> DataFrame:
     week1 = layers.roster_entries_raw.where(F.col("scoring_period_id") == 1)
-    teams = week1.select("league_id", "season_id", "team_id").distinct()
+    teams = layers.roster_teams.where(
+        (F.col("scoring_period_id") == 1) & F.col("team_id").isNotNull()).select(
+        "league_id", "season_id", "team_id").distinct()
     p = "e.playerPoolEntry.player"
     drafted = week1.where(F.col("e.acquisitionType") == "DRAFT").select(
         "league_id", "season_id", "team_id", F.col(f"{p}.id").alias("player_id")).distinct()

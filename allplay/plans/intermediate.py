@@ -189,7 +189,7 @@ def player_stat_lines(roster_entries: DataFrame, carry=()) -> DataFrame:
     actual = _merged_map("actual_blocks")
     zipped = F.map_zip_with(actual, _merged_map("projected_blocks"),
                             lambda k, a, p: F.struct(a.alias("a"), p.alias("p")))
-    game = F.try_element_at("actual_blocks", F.lit(1))["externalId"].cast("bigint")
+    game = F.try_element_at("actual_blocks", F.lit(1))["externalId"].try_cast("bigint")
     return eb.select(
         *carry, "league_id", "season_id", "scoring_period_id", "team_id", "player_id",
         "player_full_name", "lineup_slot_id", "pro_team_id", "default_position_id",

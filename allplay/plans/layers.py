@@ -97,6 +97,10 @@ class Layers:
     def roster_entries_raw(self) -> DataFrame:
         return self._shared(staging.roster_entries_raw(self.current("roster")), "roster-entries")
 
+    @cached_property
+    def roster_teams(self) -> DataFrame:
+        return staging.roster_teams(self.current("roster"))
+
     @cached_property
     def stg_roster_entries(self) -> DataFrame:
         if self.reuse:

@@ -87,6 +87,15 @@ def roster_entries_raw(roster_snapshots: DataFrame, carry=()) -> DataFrame:
     )
 
 
+def roster_teams(roster_snapshots: DataFrame) -> DataFrame:
+    """One row per team of each roster snapshot, empty rosters included (NULL team_id: no teams)."""
+    schema = "seasonId int, scoringPeriodId int, teams array<struct<id: int>>"
+    return parse(roster_snapshots, schema).select(
+        "league_id", F.col("b.seasonId").alias("season_id"),
+        F.col("b.scoringPeriodId").alias("scoring_period_id"),
+        F.explode_outer("b.teams.id").alias("team_id"))
+
+
 def stg_roster_entries(roster_snapshots: DataFrame) -> DataFrame:
     """One row per rostered player per league team week."""
     return roster_entry_rows(roster_entries_raw(roster_snapshots))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,16 @@ def build_session(master: str | None = None, app_name: str = "allplay",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local run), a fresh folder is created under
+    When the setting is absent in a local run, a fresh folder is created under
     the system temp directory and recorded in the session so that every later
-    call in this application uses the same one.
+    call in this application uses the same one. On a cluster executors could not
+    read each other's local folders, so the setting is required there.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="allplay-checkpoint-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
