@@ -1,7 +1,7 @@
 """Language identification by averaged embeddings of hashed subwords and a linear softmax.
 
 The classifier is trained in numpy by stochastic gradient descent on a bounded sample of labelled texts.
-Part of the sample is held back to calibrate the probabilities and the score under which a text is rejected.
+Part of the sample is held back to calibrate the probabilities, so that a low one is a reason to reject a text.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ WIDTHS = (2, 4)
 DIMENSIONS = 16
 #: At most this many labelled texts of each language are expected in the training sample.
 SAMPLE_PER_LANGUAGE = 1200
-#: Share of the right predictions on held-back texts that the rejection score may turn away.
-REJECTED_SHARE = 0.001
+#: A calibrated probability under this means that the prediction is likelier wrong than right.
+LEAST_SCORE = 0.5
 UNDETERMINED = "und"
 _LETTERS = np.arange(256, dtype=np.uint32)
 _LETTERS = np.where((_LETTERS >= 128) | ((LOWER >= 97) & (LOWER <= 122)), LOWER, 32).astype(np.uint32)
@@ -54,7 +54,7 @@ class LanguageModel:
     table: np.ndarray
     bias: np.ndarray
     sharpness: float = 1.0
-    least_score: float = 0.0
+    least_score: float = LEAST_SCORE
 
     def logits(self, texts: list[bytes]) -> np.ndarray:
         grams, starts = _subwords(texts)
@@ -120,13 +120,10 @@ def train(sample: list[tuple[str, bytes]], epochs: int = 4, rate: float = 1.0, s
 
 
 def calibrated(model: LanguageModel, kept: list[tuple[str, bytes]]) -> LanguageModel:
-    """Set the sharpness that makes held-back texts likeliest, and the score under which texts are rejected."""
+    """Set the sharpness of the probabilities that makes the held-back texts' languages likeliest."""
     logits, truth = model.logits([t for _, t in kept]), np.array([model.languages.index(x) for x, _ in kept])
     loss = lambda s: -np.log(softmax(s * logits)[np.arange(len(truth)), truth] + 1e-12).mean()
     model.sharpness = float(min(np.geomspace(0.25, 16, 25), key=loss))
-    chances = softmax(model.sharpness * logits)
-    right = chances.max(axis=1)[chances.argmax(axis=1) == truth]
-    model.least_score = float(np.quantile(right, REJECTED_SHARE, method="lower")) if len(right) else 0.0
     return model
 
 
@@ -136,7 +133,7 @@ def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
     ``docs`` has doc_id, text and lang; rows where ``learn_from`` holds and lang is known may be sampled for
     training, the others are marked held_out. Only the text enters a prediction. Texts that are null or have
     no letter are "und" with score 0 and rejected, as is every text if nothing is labelled. ``rejected`` also
-    marks texts scored lower than nearly all texts that the model got right.
+    marks texts whose prediction is likelier wrong than right.
     """
     return _predicted(docs, learn_from, F.coalesce(~learn_from, F.lit(True)).alias("held_out"))
 
