@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from allplay.operators import changes, explore, totals
 from allplay.plans import checks, ingest, insights, models, reports, staging, warehouse
 from allplay.session import scratch_dir
-from allplay.sources.landing import append_landed, write_quarantine
+from allplay.sources.landing import append_landed, write_quarantine, write_table
 from allplay.streaming import change_stream, refresh, team_state
 from allplay.plans.layers import Layers
 from allplay.sources.lookups import lookup_listing, read_lookup
@@ -105,12 +105,21 @@ def dim_time(spark, base_dir) -> DataFrame:
     return _layers(spark, base_dir).dim_time
 
 
-def fct_points(spark, base_dir) -> DataFrame:
-    return _layers(spark, base_dir).fct_points
+def fct_points(spark, base_dir, table_path: str | None = None) -> DataFrame:
+    """Write the fact table, partitioned by season, and return it."""
+    return _written_by_season(_layers(spark, base_dir).fct_points,
+                              table_path or scratch_dir(spark, "fct-points"))
 
 
-def obt(spark, base_dir) -> DataFrame:
-    return _shared_layers(spark, base_dir).obt
+def obt(spark, base_dir, table_path: str | None = None) -> DataFrame:
+    """Write the wide table, partitioned by season, and return it."""
+    return _written_by_season(_shared_layers(spark, base_dir).obt,
+                              table_path or scratch_dir(spark, "obt"))
+
+
+def _written_by_season(table: DataFrame, path: str) -> DataFrame:
+    write_table(table, path, ["season_id"])
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 # reports
@@ -186,8 +195,10 @@ def dev_sample(spark, base_dir, n: int | None = 100) -> DataFrame:
     return ingest.dev_sample(_logs(spark, base_dir), n)
 
 
-def snapshot_change_log(spark, base_dir, force: bool = False) -> DataFrame:
-    return changes.snapshot_change_log(_logs(spark, base_dir), force)
+def snapshot_change_log(spark, base_dir, force: bool = False,
+                        log_path: str | None = None) -> DataFrame:
+    """Append the responses that changed to a change log and return the log."""
+    return changes.append_changes(_logs(spark, base_dir), log_path or scratch_dir(spark, "change-log"), force)
 
 
 def snapshot_diff(spark, base_dir) -> DataFrame:

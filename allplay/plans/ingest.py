@@ -77,17 +77,25 @@ def snapshot_freshness(league_logs: DataFrame) -> DataFrame:
                       .alias("error_rate"))
 
 
-def dev_sample(logs: DataFrame, n: int | None = 100) -> DataFrame:
-    """The ``n`` smallest distinct request ids of each log (all of them when n is None).
+def sampled_logs(logs: DataFrame, n: int | None = 100) -> DataFrame:
+    """Rows of the ``n`` smallest distinct request ids of each log (all rows when n is None).
 
     ``dense_rank`` with a ``<= n`` filter lets Spark insert a per-task group
     limit before the shuffle, so only ``n`` rows per endpoint leave each task.
     """
+    if n is None:
+        return logs
+    w = Window.partitionBy("endpoint").orderBy("request_id")
+    return logs.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n).drop("_r")
+
+
+def dev_sample(logs: DataFrame, n: int | None = 100) -> DataFrame:
+    """The responses of the development sample, without their bodies.
+
+    :meth:`allplay.plans.layers.Layers.of_sample` builds every later table from the same ones.
+    """
     light = logs.select("endpoint", "request_id", "request_url", "ts_load")
-    if n is not None:
-        w = Window.partitionBy("endpoint").orderBy("request_id")
-        light = light.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n).drop("_r")
-    return light.dropDuplicates(["endpoint", "request_id"])
+    return sampled_logs(light, n).dropDuplicates(["endpoint", "request_id"])
 
 
 def _latest_final_week(settings_log: DataFrame) -> DataFrame:

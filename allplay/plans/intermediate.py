@@ -183,9 +183,10 @@ def player_stat_lines(roster_entries: DataFrame, carry=()) -> DataFrame:
 
     Both sides come from the same roster entry, so the full outer match on
     stat id is a ``map_zip_with`` inside the row: no join and no shuffle.
+    A player whom a response lists more than once counts once.
     """
     carry = list(carry)
-    eb = entry_blocks(roster_entries, carry)
+    eb = entry_blocks(roster_entries.where(~F.coalesce("is_repeat", F.lit(False))), carry)
     actual = _merged_map("actual_blocks")
     zipped = F.map_zip_with(actual, _merged_map("projected_blocks"),
                             lambda k, a, p: F.struct(a.alias("a"), p.alias("p")))

@@ -59,6 +59,15 @@ class Layers:
                 layers.__dict__[name] = df.select(*built.columns)
         return layers
 
+    @classmethod
+    def of_sample(cls, spark: SparkSession, base_dir: str, n: int | None = 100,
+                  reuse: bool = False) -> "Layers":
+        """Layers built from the development sample only: the first ``n`` responses of each log."""
+        from allplay.plans.ingest import sampled_logs
+        from allplay.sources.raw_logs import read_raw_logs
+
+        return cls(spark, base_dir, logs=sampled_logs(read_raw_logs(spark, base_dir), n), reuse=reuse)
+
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         if not self.reuse:
             return df
@@ -194,7 +203,7 @@ class Layers:
 
     @cached_property
     def obt(self) -> DataFrame:
-        return marts.obt(self.fct_points, self.dims)
+        return marts.obt(self.fct_points, self.dims, self.team_owners)
 
     @property
     def dims(self) -> dict:

@@ -116,13 +116,13 @@ OBT_COLUMNS = [
 ]
 
 
-def team_week_attributes(fact: DataFrame, dims: dict) -> DataFrame:
+def team_week_attributes(owners: DataFrame, dims: dict) -> DataFrame:
     """Team, matchup and member attributes of each team-week, keyed by team_key.
 
     ``team_key`` and ``matchup_key`` hash the same values, and every fact line of
-    a team-week carries the same ``member_key`` (one owner per team-week), so the
-    three team-week dimensions become one table and the fact needs one join for
-    them instead of three.
+    a team-week carries the key of its one owner (``owners``, see
+    :func:`team_owner_bridge`), so the three team-week dimensions become one table
+    and the fact needs one join for them instead of three.
     """
     t = dims["teams"].select(F.col("team_key").alias("k"), F.col("team_id").alias("_team_team"),
                              "team_name")
@@ -131,26 +131,27 @@ def team_week_attributes(fact: DataFrame, dims: dict) -> DataFrame:
         "opponent_team_id", "is_regular_season", "is_playoffs", "team_won", "team_lost",
         "team_tied", "team_points", "opponent_points", "all_play_wins", "all_play_losses",
         "all_play_ties", "power_rank")
-    owners = fact.select(F.col("team_key").alias("k"), "member_key").distinct()
-    members = owners.join(dims["members"].select("member_key", "member_id", "member_name"),
+    keyed = owners.select(surrogate_key(*LEAGUE_WEEK, "team_id").alias("k"),
+                          surrogate_key(*LEAGUE_WEEK, "owner_id").alias("member_key"))
+    members = keyed.join(dims["members"].select("member_key", "member_id", "member_name"),
                           "member_key", "left").drop("member_key")
     return t.join(m, "k", "full").join(members, "k", "full").withColumnRenamed("k", "team_key")
 
 
-def obt(fact: DataFrame, dims: dict) -> DataFrame:
+def obt(fact: DataFrame, dims: dict, owners: DataFrame) -> DataFrame:
     """The fact widened with the attributes of its six dimensions (left joins).
 
-    Games and stats are per pro game (bounded by seasons, not by leagues) and
-    are broadcast. Players join on their key; teams, matchups and members join
-    once, as one team-week table. At scale the fact is shuffled twice.
+    Players join on their key; teams, matchups and members join once, as one
+    team-week table. Games and stats grow with the seasons, not with the leagues,
+    so adaptive execution normally finds them small enough to broadcast.
     """
     g = dims["games"].select("game_key", "game_id", "ts_game", "game_dow", "game_tod")
     p = dims["players"].select("player_key", "player_full_name", "position_abbrev", "is_starter",
                                "is_on_bench", "is_on_ir", F.col("team_id").alias("_player_team"))
     s = dims["stats"].select("stat_key", "stat_abbrev")
-    tw = team_week_attributes(fact, dims)
-    wide = (fact.join(F.broadcast(g), "game_key", "left")
-            .join(F.broadcast(s), "stat_key", "left")
+    tw = team_week_attributes(owners, dims)
+    wide = (fact.join(g, "game_key", "left")
+            .join(s, "stat_key", "left")
             .join(p, "player_key", "left")
             .join(tw, "team_key", "left"))
     wide = wide.withColumn("team_id", F.coalesce("_player_team", "_team_team", "_matchup_team"))

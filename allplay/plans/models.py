@@ -120,7 +120,8 @@ def live_win_probability(layers: Layers, default_player_sd: float = 7.0) -> Data
     """Home win probability of each matchup at each poll during play.
 
     Expected final margin = current margin + projections of the starters
-    whose pro game has not kicked off by the poll. Its spread is the per-player
+    whose pro game has not kicked off by the poll. A game without a known kick-off counts
+    as the last of its week, or as played if the week has none. The margin's spread is the per-player
     standard deviation of (actual - projected) in the league season, times the
     square root of the number of starters still to play. A matchup with no
     starter left to play is decided by its current score.
@@ -129,11 +130,14 @@ def live_win_probability(layers: Layers, default_player_sd: float = 7.0) -> Data
     lines = layers.int_player_stats.where(F.col("is_starter") == 1)
     kick = layers.stg_pro_games.groupBy("season_id", "game_id").agg(
         F.min("date_ms").alias("date_ms"))
+    last = layers.stg_pro_games.groupBy("season_id", "scoring_period_id").agg(
+        F.max("date_ms").alias("last_ms"))
     starters = (lines.groupBy(*LW, "team_id", "player_id", "game_id")
                 .agg(F.sum("points_projected").alias("projected"))
                 .join(kick, ["season_id", "game_id"], "left")
+                .join(last, ["season_id", "scoring_period_id"], "left")
                 .select(*LW, "team_id", "player_id", F.coalesce("projected", F.lit(0)).alias("projected"),
-                        F.timestamp_millis("date_ms").alias("kickoff")))
+                        F.timestamp_millis(F.coalesce("date_ms", "last_ms")).alias("kickoff")))
     errors = (layers.int_player_stats.groupBy(*LW, "player_id")
               .agg(F.sum("points_actual").alias("a"), F.sum("points_projected").alias("p"))
               .where(F.col("a").isNotNull() & F.col("p").isNotNull())
@@ -145,7 +149,7 @@ def live_win_probability(layers: Layers, default_player_sd: float = 7.0) -> Data
                              F.struct(F.lit(0).alias("home"), F.col("away_team_id").alias("team_id"))))
                          .alias("s")).select(*LW, "request_id", "schedule_id", "ts_load", "s.*")
     remaining = (sides.join(starters, [*LW, "team_id"], "left")
-                 .where(F.col("kickoff").isNull() | (F.col("kickoff") > F.col("ts_load")))
+                 .where(F.col("kickoff") > F.col("ts_load"))
                  .groupBy(*LW, "request_id", "schedule_id", "home")
                  .agg(F.sum("projected").alias("rem"), F.count("player_id").alias("n")))
     w = F.col("home") == 1

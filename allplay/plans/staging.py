@@ -72,19 +72,38 @@ def stg_pro_games(pro_snapshots: DataFrame) -> DataFrame:
 
 
 def roster_entries_raw(roster_snapshots: DataFrame, carry=()) -> DataFrame:
-    """teams[] x roster.entries[] with the body's season and week (struct ``e``)."""
-    carry = list(carry)
-    teams = parse(roster_snapshots, payloads.ROSTER_SCHEMA, carry).select(
-        *carry, "league_id", "request_url", "request_id", "ts_load",
-        F.col("b.seasonId").alias("season_id"),
-        F.col("b.scoringPeriodId").alias("scoring_period_id"),
-        F.explode("b.teams").alias("t"),
-    )
-    return teams.select(
-        *carry, "league_id", "request_url", "request_id", "ts_load", "season_id",
-        "scoring_period_id", F.col("t.id").alias("team_id"),
-        F.explode("t.roster.entries").alias("e"),
-    )
+    """teams[] x roster.entries[] with the body's season and week (struct ``e``).
+
+    A response can list a player more than once, on two teams for example. ``is_repeat``
+    marks all but one of these entries; the one kept has stats, if any has, and the smallest
+    team id. The entries are compared inside the response, so nothing is shuffled for it.
+    """
+    keep = [*carry, "league_id", "request_url", "request_id", "ts_load", "season_id",
+            "scoring_period_id"]
+    bodies = parse(roster_snapshots, payloads.ROSTER_SCHEMA, list(carry)).select(
+        *keep[:-2], F.col("b.seasonId").alias("season_id"),
+        F.col("b.scoringPeriodId").alias("scoring_period_id"), F.col("b.teams").alias("teams"))
+    listed = F.transform("teams", lambda t: F.transform(
+        t["roster"]["entries"], lambda e, i: _entry_rank(t["id"], e, i)))
+    ranked = bodies.select("*", F.array_sort(F.flatten(F.filter(
+        listed, lambda entries: entries.isNotNull()))).alias("ranked"))
+    repeats = F.filter("ranked", lambda r, i: (i > 0) & (
+        r["player_id"] == F.get("ranked", i - 1)["player_id"]))
+    teams = ranked.select(*keep, repeats.alias("repeats"), F.explode("teams").alias("t"))
+    entries = teams.select(*keep, "repeats", F.col("t.id").alias("team_id"),
+                           F.posexplode("t.roster.entries").alias("i", "e"))
+    return entries.select(
+        *keep, "team_id", "e",
+        F.array_contains("repeats", _entry_rank(F.col("team_id"), F.col("e"), F.col("i")))
+        .alias("is_repeat"))
+
+
+def _entry_rank(team_id, entry, place):
+    """Sorts the entries of one player: those with stats first, then by team and place."""
+    player = entry["playerPoolEntry"]["player"]
+    return F.struct(player["id"].alias("player_id"),
+                    (F.coalesce(F.size(player["stats"]), F.lit(0)) <= 0).alias("no_stats"),
+                    team_id.alias("team_id"), place.alias("place"))
 
 
 def roster_teams(roster_snapshots: DataFrame) -> DataFrame:
