@@ -21,7 +21,7 @@ def shingle_hashes(words: Column, width: int) -> Column:
     """Hashes of each ``width`` successive words of a ``word_hashes`` column; none if there are fewer words."""
 
     def hashes(w):
-        follows = lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, width)])
-        return F.transform(F.slice(w, F.lit(1), F.greatest(F.size(w) - (width - 1), F.lit(0))), follows)
+        count = F.greatest(F.size(w) - (width - 1), F.lit(0))
+        return F.transform(F.arrays_zip(*[F.slice(w, F.lit(k + 1), count) for k in range(width)]), lambda s: F.xxhash64(s))
 
     return bound(words, hashes)
