@@ -43,20 +43,18 @@ def build_session(master: str | None = None, app_name: str = "allplay",
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
 
-    When the setting is absent in a local run, a fresh folder is created under
-    the system temp directory and recorded in the session so that every later
-    call in this application uses the same one. On a cluster executors could not
-    read each other's local folders, so the setting is required there.
+    When the setting is absent, the folder given to ``setCheckpointDir`` counts. A
+    local run without either gets a fresh folder under the system temp directory,
+    which every later call in this application uses too. On a cluster executors could
+    not read each other's local folders, so one of the two is required there.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
-    local = tempfile.mkdtemp(prefix="allplay-checkpoint-")
-    spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="allplay-checkpoint-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:

@@ -12,12 +12,7 @@ if ROOT not in sys.path:
 @pytest.fixture(scope="session")
 def spark():
     from allplay.session import build_session
-    session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="allplay-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
-    yield session
+    yield build_session("local[4]", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
