@@ -23,12 +23,23 @@ TRAINING_PAGES = 300
 EPOCHS = 12
 #: Tags that stay inside a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Tags without content, and tags whose content is never page text.
+#: Tags without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = "script style noscript template title textarea select svg iframe object canvas audio video".split()
-_TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT) + r")\b[^>]*(?:/>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?][^>]*>", re.S | re.I)
+#: Tags whose content is never page text: bare characters up to the end tag (or the page's end), and elements
+#: that hide what is in them once they are closed. An element that is never closed hides nothing.
+BARE = "script style title textarea iframe".split()
+HIDING = frozenset("template select svg object canvas audio video".split())
+#: Parts of a drawing that may hold page elements, and tags that end a drawing anywhere else.
+_IN_DRAWING = frozenset("foreignobject desc title".split())
+_ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small "
+    "span strong strike sub sup table tt u ul var".split())
+_COMMENT = r"<!--.*?(?:-->|\Z)"
+_BARE = r"|<(?P<bare>" + "|".join(BARE) + r")(?=[\s/>])[^>]*(?:/>|>.*?(?:</(?P=bare)\s*>|\Z))"
+_TAG = r"|<(?P<closing>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-zA-Z][^>]*>|<[!?][^>]*>"
+_TOKENS = re.compile(_COMMENT + _BARE + _TAG, re.S | re.I)
+_DRAWING_TOKENS = re.compile(_COMMENT + _TAG, re.S | re.I)
+_NOSCRIPT_END = re.compile(r"</noscript\s*>", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 #: Open elements that a new one of the same kind closes.
@@ -45,13 +56,14 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """Blocks of text between block-level tags, in page order, each with the elements around it."""
     blocks, path, run, in_link, linked, at = [], [], [], False, 0, 0
+    hiding, noscript_ends = [], True  # open elements that hide their content, each with the state before it
 
     def flush():
-        nonlocal linked
+        nonlocal linked, run
         text = " ".join(unescape("".join(run)).split())
         if text:
             blocks.append(Block(text, tuple(path), linked * 2 > len(text)))
-        run.clear()
+        run = []
         linked = 0
 
     def add(part):
@@ -59,13 +71,36 @@ def leaf_blocks(html: str) -> list[Block]:
         run.append(part)
         linked += len(part) * in_link
 
-    for m in _TOKENS.finditer(html):
+    def hide(i):
+        """Forget all that came since the hiding element ``i`` was opened."""
+        nonlocal run, linked, in_link
+        _, n_blocks, path[:], run, n_run, linked, in_link = hiding[i]
+        del blocks[n_blocks:], run[n_run:], hiding[i:]
+
+    while m := (_DRAWING_TOKENS if hiding and hiding[-1][0] == "svg" else _TOKENS).search(html, at):
         if m.start() > at:
             add(html[at : m.start()])
         at = m.end()
-        closing, tag, attributes = m[2], (m[3] or "").lower(), m[4]
+        closing, tag, attributes = m["closing"], (m["tag"] or "").lower(), m["attributes"]
         if not tag:
             continue
+        if tag == "noscript":
+            if not closing and not attributes.endswith("/") and noscript_ends:
+                end = _NOSCRIPT_END.search(html, at)
+                noscript_ends = end is not None
+                at = end.end() if end else at
+            continue
+        drawn = bool(hiding) and hiding[-1][0] == "svg"
+        if tag in HIDING or tag in _IN_DRAWING and (drawn or closing):
+            if not closing:
+                if not attributes.endswith("/"):
+                    hiding.append((tag, len(blocks), tuple(path), run, len(run), linked, in_link))
+            elif (i := next((i for i in range(len(hiding) - 1, -1, -1) if hiding[i][0] == tag), None)) is not None:
+                hide(i)
+            continue
+        if drawn and (tag == "p" or any(e[0] == tag for e in hiding[-1][2]) if closing else tag in _ENDS_DRAWING):
+            while hiding and hiding[-1][0] == "svg":
+                hide(-1)
         if tag in INLINE:
             if tag == "a":
                 in_link = not closing

@@ -64,6 +64,22 @@ def test_main_text_of_broken_and_empty_pages(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in found] == [(1, text, len(text)), (2, "", 0), (3, "", 0), (4, "", 0), (None, text, len(text))]
 
 
+@pytest.mark.parametrize("before, shown", [
+    ("<svg-icon></svg-icon>", ""), ("<video-js>", ""), ("<select-menu/>", ""), ("<header><svg><path d='M0'></header>", ""), ("<svg><title>Menu</svg>", ""),
+    ("<svg><g><text>12</text>", ""), ("<svg><foreignObject><p>label</p></foreignObject><svg></svg><text>12</text></svg>", ""), ("<video src=x>", ""),
+    ("<object><p>old</p></object>", ""), ("<noscript><iframe></noscript>", ""), ("<noscript>", ""), ("<select><option>one</select>", ""),
+    ("<p>One <svg><text>12</text></svg>two</p>", "One two")])
+def test_text_after_elements_that_hide_their_content(before, shown):
+    article = "<article><p>First</p><svg><path/></svg><video></video><p>Last</p></article>"
+    blocks = html_text.leaf_blocks(f"<html><body>{before}{article}")
+    assert [b.text for b in blocks] == [*[shown] * bool(shown), "First", "Last"]
+    assert all("header" not in [e[0] for e in b.path] for b in blocks)
+
+
+def test_scripts_without_an_end_hide_the_rest():
+    assert [b.text for b in html_text.leaf_blocks("<p>One</p><script>if (a<b) {'<p>two</p>'}")] == ["One"]
+
+
 @pytest.mark.parametrize("expression, labels, freedom", [
     ("MIT", {"mit"}, 1.0), ("MIT OR GPL-2.0-only", {"mit", "gpl"}, 1.0), ("MIT AND GPL-2.0-only", {"mit", "gpl"}, 0.4),
     ("(MIT OR GPL-3.0) AND AGPL-3.0", {"mit", "gpl", "agpl"}, 0.3), ("MIT OR GPL-3.0 AND AGPL-3.0", {"mit", "gpl", "agpl"}, 1.0),
