@@ -99,3 +99,26 @@ def test_vector_links_against_all_pairs(spark):
     assert sum(found[i].n_links for i in range(n)) >= 0.95 * sum(links)
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)
     assert near_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_links_of_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    points = unit(0.6 * unit(rng.normal(size=(2400, 48))) + 0.8 * np.eye(48)[0])
+    aside = rng.normal(size=(600, 48))
+    aside = unit(aside - (aside * points[:600]).sum(axis=1, keepdims=True) * points[:600])
+    points = np.concatenate([points, 0.935 * points[:600] + np.sqrt(1 - 0.935**2) * aside])
+    near = points @ points.T >= 0.93
+    np.fill_diagonal(near, False)
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points)]
+    found = near_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert near.sum() >= 1200 and sum(r.n_links for r in found) >= 0.97 * near.sum()
+    assert all(r.n_links <= near[r.vec_id].sum() for r in found)
+
+
+@pytest.mark.parametrize("length", [1, 2, 40])
+def test_links_of_few_vectors(spark, length):
+    rows = [(1, [1.0] * length, 1), (2, [1.001] * length, 1), (3, [-1.0] * length, 1)]
+    for n in (1, 3):
+        found = near_embeddings(spark.createDataFrame(rows[:n], "vec_id long, embedding array<double>, label int")).collect()
+        assert sorted((r.vec_id, r.n_links) for r in found) == [(1, int(n > 1)), (2, 1), (3, 0)][:n]
