@@ -1,8 +1,8 @@
 """WARC archives: write payloads with revisits for repeats, and read archives that may be damaged.
 
-Each record is its own gzip member. The reader checks every record (compression, lengths, digest). After a
-failed check it searches for the next member or version line that starts a valid record, goes on from there
-and reports the bytes between as a gap.
+The writer makes each record its own gzip member; the reader also takes members that hold many. It checks every
+record (compression, lengths, digest). After a failed check it searches for the next member or version line that
+starts a valid record, goes on from there and reports the bytes between as a gap.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ def record_bytes(record_id: str, url: str | None, payload: bytes, refers_to: str
 class _Window:
     """Random reads of a file through one cached stretch of it."""
 
+    starts = _STARTS
+
     def __init__(self, file):
         self.file, self.at, self.data, self.size = file, 0, b"", file.size()
 
@@ -61,7 +63,7 @@ class _Window:
         """The next place from ``at`` on where a member or a version line may start; the size if there is none."""
         while at < self.size:
             part = self.read(at, WINDOW)
-            if found := [i for s in _STARTS if (i := part.find(s)) >= 0]:
+            if found := [i for s in self.starts if (i := part.find(s)) >= 0]:
                 return at + min(found)
             if at + len(part) >= self.size:
                 break
@@ -69,6 +71,82 @@ class _Window:
         return self.size
 
 
+class _Member(_Window):
+    """Forward reads of what the gzip member at ``place`` unpacks to.
+
+    A first pass finds its size, its end in the file and whether it is whole; only short members are kept from it.
+    """
+
+    starts = _STARTS[1:]
+
+    def __init__(self, file: _Window, place: int):
+        self.file, self.place, self.end, self.damaged = file, place, None, False
+        self.at, self.data, self.size, self.more = 0, bytearray(), 0, iter(())
+        for part in self._unpacked():
+            self.size += len(part)
+            if self.size <= 4 * WINDOW:
+                self.data += part
+        if self.size > 4 * WINDOW:
+            self.data, self.more = bytearray(), self._unpacked()
+
+    def _unpacked(self) -> Iterator[bytes]:
+        unpack, place = zlib.decompressobj(31), self.place
+        while not unpack.eof and place < self.file.size:
+            part, before = self.file.read(place, min(1 << 14, self.file.size - place)), unpack.copy()
+            try:
+                data = unpack.decompress(part)
+            except zlib.error:
+                self.damaged = True
+                break
+            place += len(part)
+            yield data
+        if unpack.eof:
+            self.end = place - len(unpack.unused_data)
+        elif self.damaged:  # all that comes before the damage
+            for i in range(len(part)):
+                try:
+                    data = before.decompress(part[i : i + 1])
+                except zlib.error:
+                    return
+                yield data
+
+    def read(self, at: int, n: int) -> bytes:
+        while self.at + len(self.data) < min(at + n, self.size):
+            self.data += next(self.more)
+        return bytes(self.data[at - self.at : at - self.at + n])
+
+    def forget(self, before: int) -> None:
+        self.read(before, 0)
+        del self.data[: before - self.at]
+        self.at = before
+
+    def trusts(self, fields: dict[str, str], end: int) -> bool:
+        """Whether a record that ends at ``end`` counts. If the member is not whole, its checksum vouches for nothing:
+        then another record must follow, and after damage the payload must have been checked by its digest."""
+        if self.end is not None:
+            return True
+        checked = fields.get("warc-type") == "response" and fields.get("warc-payload-digest", "").startswith("sha1:")
+        return self.read(end, 7) == _STARTS[1] and (checked or not self.damaged)
+
+    def records(self) -> Iterator[tuple[int, dict[str, str] | None, bytes]]:
+        """Records as (0, headers, block) and, in a whole member, unpacked bytes beside them as (bytes, None, b"")."""
+        at, lost = 0, None
+        while at < self.size:
+            self.forget(at)
+            found = _record_at(self, at)
+            if found and self.trusts(found[0], at + found[2]):
+                if lost is not None and self.end is not None:
+                    yield at - lost, None, b""
+                lost = None
+                yield 0, found[0], found[1]
+                at += found[2]
+            else:
+                lost = at if lost is None else lost
+                at = self.find_start(at + 1)
+        if lost and self.end is not None:
+            yield self.size - lost, None, b""
+
+
 def _parsed(raw: bytes) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, block and length of the record that ``raw`` starts with; None if a check fails."""
     head, gap, rest = raw.partition(b"\r\n\r\n")
@@ -87,20 +165,7 @@ def _parsed(raw: bytes) -> tuple[dict[str, str], bytes, int] | None:
 
 
 def _record_at(file: _Window, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Headers, block and stored length of the record at ``at``; None if there is no whole one."""
-    if file.read(at, 3) == _STARTS[0]:
-        unpack, raw, place = zlib.decompressobj(31), [], at
-        while not unpack.eof and place < file.size:
-            part = file.read(place, min(1 << 14 if place == at else WINDOW, file.size - place))
-            try:
-                raw.append(unpack.decompress(part))
-            except zlib.error:
-                return None
-            if not b"WARC/1.".startswith(raw[0][:7]):
-                return None
-            place += len(part)
-        found = _parsed(b"".join(raw)) if unpack.eof else None
-        return found and (found[0], found[1], place - len(unpack.unused_data) - at)
+    """Headers, block and length of the unpacked record at ``at``; None if there is no whole one."""
     if file.read(at, 7) != _STARTS[1]:
         return None
     size = WINDOW // 16
@@ -117,15 +182,28 @@ def _record_at(file: _Window, at: int) -> tuple[dict[str, str], bytes, int] | No
 
 
 def salvage(file) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
-    """Records of a seekable file as (position, 0, headers, block); damaged stretches as (position, bytes, None, b"")."""
+    """Records of a seekable file as (position, 0, headers, block); damaged stretches as (position, bytes, None, b"").
+
+    Records of one gzip member share its position. Bytes that are no record within a whole member count unpacked. A
+    damaged member gives the records before the damage, and a stretch that starts with the member.
+    """
     window, at, lost = _Window(file), 0, None
     while at < window.size:
-        if found := _record_at(window, at):
+        if window.read(at, 3) == _STARTS[0]:
+            member = _Member(window, at)
+            found, end = member.records(), member.end
+        else:
+            record = _record_at(window, at)
+            found, end = iter([(0, *record[:2])] if record else []), record and at + record[2]
+        any_found = False
+        for gap, fields, block in found:
             if lost is not None:
                 yield lost, at - lost, None, b""
                 lost = None
-            yield at, 0, found[0], found[1]
-            at += found[2]
+            yield at, gap, fields, block
+            any_found = True
+        if any_found and end is not None:
+            at = end
         else:
             lost = at if lost is None else lost
             at = window.find_start(at + 1)

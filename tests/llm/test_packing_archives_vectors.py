@@ -64,12 +64,32 @@ def test_archives_give_back_every_page(spark, workdir):
         assert (r.payload_bytes, r.payload_digest) == (len(payload), warc.payload_digest(payload))
 
 
+class Held(io.BytesIO):
+    def size(self):
+        return self.getbuffer().nbytes
+
+
+@pytest.mark.parametrize("payload_bytes", [300, 90_000])
+def test_all_records_of_one_gzip_member(payload_bytes):
+    # Archives compressed as one file, whole, with junk inside, cut off and corrupted: made up for this test.
+    rng = np.random.default_rng(2)
+    records = [zlib.decompress(warc.record_bytes(f"urn:page:{i}", "u", rng.bytes(payload_bytes), None), 31) for i in range(60)]
+    names = [f"<urn:page:{i}>" for i in range(60)]
+    after = warc.record_bytes("urn:page:after", "u", b"x", None)
+    pack = lambda data: (p := zlib.compressobj(1, zlib.DEFLATED, 31)).compress(data) + p.flush()
+    read = lambda data: [(at, n, f and f["warc-record-id"]) for at, n, f, _ in warc.salvage(Held(data))]
+    whole = pack(b"".join(records))
+    assert read(whole + after) == [(0, 0, x) for x in names] + [(len(whole), 0, "<urn:page:after>")]
+    junk = pack(b"".join([*records[:9], b"junk", *records[9:], b"tail!"]))
+    assert read(junk) == [(0, 0, x) for x in names[:9]] + [(0, 4, None)] + [(0, 0, x) for x in names[9:]] + [(0, 5, None)]
+    cut = whole[: len(whole) // 2]
+    assert read(cut)[:28] == [(0, 0, x) for x in names[:28]] and read(cut)[-1] == (0, len(cut), None)
+    broken = cut + after
+    assert read(broken)[:28] == [(0, 0, x) for x in names[:28]] and read(broken)[-2:] == [(0, len(cut), None), (len(cut), 0, "<urn:page:after>")]
+
+
 @pytest.mark.parametrize("packed", [True, False])
 def test_records_after_damage_are_recovered(packed):
-    class Held(io.BytesIO):
-        def size(self):
-            return len(self.getvalue())
-
     # Deliberately corrupted archives, made up for this test.
     records = [warc.record_bytes(f"urn:page:{i}", "u", bytes([65 + i]) * 300, None) for i in range(5)]
     records = records if packed else [zlib.decompress(r, 31) for r in records]
