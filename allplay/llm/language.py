@@ -78,16 +78,19 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> list[tuple[str, bytes]]:
-    """About ``per_language`` rows of each language, chosen by a hash of the text; fewer if there are fewer."""
+    """About ``per_language`` distinct texts of each language, chosen by a hash of the text; fewer if there are fewer.
+
+    Copies count once, so a text with many copies takes no place from other texts or languages.
+    """
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
+    counts = {r["lang"]: max(1, r["texts"]) for r in docs.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not counts:
         return []
     share = F.lit(0.0)
     for name, n in counts.items():
         share = F.when(F.col("lang") == name, min(1.0, per_language / n)).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    rows = docs.where(place < share * 1_000_000).select("lang", "text").limit(2 * per_language * len(counts)).collect()
+    rows = docs.where(place < share * 1_000_000).select("lang", "text").distinct().collect()
     return sorted((r["lang"], r["text"].encode()) for r in rows)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from allplay.llm import html_text, licenses
-from allplay.llm.language import document_languages, identify_languages, in_known_languages
+from allplay.llm.language import document_languages, identify_languages, in_known_languages, labelled_sample
 from allplay.llm.quality import document_quality, score_quality
 from tests.llm.corpus import documents, no_documents
 
@@ -34,6 +34,13 @@ def test_languages_of_odd_rows(spark):
     assert identify_languages(no_documents(spark), F.lit(True)).count() == 0
 
 
+def test_copies_do_not_crowd_out_other_training_texts(spark):
+    rows = [("en", "copied")] * 3000 + [("en", f"text {i}") for i in range(200)] + [("fr", f"texte {i}") for i in range(30)]
+    sample = labelled_sample(spark.createDataFrame(rows, "lang string, text string"), 100)
+    found = [name for name, _ in sample]
+    assert len(set(sample)) == len(sample) and found.count("fr") == 30 and 60 <= found.count("en") <= 140
+
+
 def test_quality_of_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
     rows = document_quality(spark, tables).join(labels, "doc_id").where("held_out").collect()
