@@ -93,6 +93,20 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return stack[0]
 
 
+def tagged_expression(line: str) -> str:
+    """The part of a tagged line before a parenthesis that cannot belong to its expression: one that closes
+    nothing, or one that opens where no operand is due."""
+    depth, operand_next = 0, True
+    for m in _TOKENS.finditer(line):
+        if m[0] == "(" and not operand_next or m[0] == ")" and not depth:
+            return line[: m.start()]
+        if m[0] in "()":
+            depth += 1 if m[0] == "(" else -1
+        else:
+            operand_next = m[0].lower() in BINDS
+    return line
+
+
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase, label in (BASE_PHRASES | MORE_PHRASES | {TAG: ""}).items():
@@ -120,7 +134,7 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
     freedom = [FREEDOM[x] for x in labels]
     if tagged:
         for expression in _TAGGED.findall(text.decode("utf-8", "replace")):
-            if value := evaluate(expression):
+            if value := evaluate(tagged_expression(expression)):
                 labels |= value[0]
                 freedom.append(value[1])
     return (len(words), len(places), min(places, default=None), max(places, default=None),

@@ -100,6 +100,13 @@ def test_malformed_licence_expressions(expression):
     assert licenses.evaluate(expression) is None
 
 
+@pytest.mark.parametrize("line, labels", [
+    ("(SPDX-License-Identifier: MIT)", "mit"), ("SPDX-License-Identifier: MIT (see LICENSE)", "mit"), ("SPDX-License-Identifier: (MIT OR GPL-2.0-only))", "gpl,mit"),
+    ("SPDX-License-Identifier: MIT AND (BSD-3-Clause OR ISC) (both)", "bsd,isc,mit"), ("SPDX-License-Identifier: (MIT", "")])
+def test_tags_beside_parentheses(line, labels):
+    assert licenses.scan_text(line.encode(), licenses._automaton())[5] == labels
+
+
 def test_licence_places(spark):
     rows = [(1, "The MIT-License, mit license"), (2, "mit licensed permit license"), (3, None), (4, "a GNU General\nPublic License // SPDX-License-Identifier: MIT OR Apache-2.0")]
     found = {r.doc_id: tuple(r)[1:7] for r in licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
