@@ -410,6 +410,13 @@ def incremental_refresh(spark, base_dir, warehouse_dir: str | None = None) -> Da
         spark, base_dir, warehouse_dir or scratch_dir(spark, "refresh")).run()
 
 
+def incremental_marts_refresh(spark, base_dir, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring every table of a warehouse up to date with the logs and return the wide table."""
+    job = refresh.IncrementalRefresh(spark, base_dir, warehouse_dir or scratch_dir(spark, "refresh"))
+    job.run()
+    return job.table("obt")
+
+
 def snapshot_change_stream(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     return change_stream.ChangeStream(
         spark, base_dir, out_dir or scratch_dir(spark, "changes")).run()

@@ -88,6 +88,10 @@ class Layers:
         """Current snapshots (newest valid response per URL) of one endpoint."""
         return self._current[endpoint]
 
+    def use_current(self, snapshots: dict) -> None:
+        """Build from these current snapshots, one table (request_url, request_id, ts_load, res) per endpoint."""
+        self.__dict__["_current"] = snapshots
+
     @cached_property
     def _current(self) -> dict:
         from allplay.sources.raw_logs import ALL_ENDPOINTS

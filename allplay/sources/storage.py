@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +27,26 @@ def split_parent(path: str) -> tuple[str, str]:
     path = path.rstrip("/")
     i = path.rfind("/")
     return path[:i] or "/", path[i + 1:]
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder; none if it does not exist."""
+    fs, p = _fs_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def create_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file in one step; False, and nothing written, if it exists already.
+
+    Readers see either no file or the whole text: it is written under another name and then renamed.
+    """
+    fs, p = _fs_path(spark, path)
+    if fs.exists(p):
+        return False
+    draft = p.suffix(f".{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+    return bool(fs.rename(draft, p))
