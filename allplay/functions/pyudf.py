@@ -2,7 +2,7 @@
 
 This module registers itself with cloudpickle to be pickled by value, so that
 executors need no installed copy of the package: the functions travel with
-the task. Keep it self-contained (standard library, pandas, numpy only).
+the task. Keep it self-contained (standard library, pandas, numpy and pyarrow only).
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ import hashlib
 import json
 import sys
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -208,3 +210,81 @@ def optimal_lineup_cents(rosters: pd.Series, counts: pd.Series) -> pd.Series:
             eligible.append(set(int(x) for x in (slots if slots is not None else [])))
         out.append(best_assignment_value(values, eligible, slot_counts))
     return pd.Series(out, dtype="int64")
+
+
+def json_fields(text: str) -> dict:
+    """How often each (path, type) occurs in a JSON text.
+
+    The text itself is ``$``; ``.name`` is a member of an object and ``[]`` an element of an array. Names made of
+    digits only are data used as keys and become ``*``.
+    """
+    found: dict = {}
+    left = [("$", json.loads(text, parse_int=float, parse_float=float))]
+    while left:
+        path, value = left.pop()
+        kind = JSON_TYPES[type(value)]
+        found[path, kind] = found.get((path, kind), 0) + 1
+        if kind == "object":
+            left += [(f"{path}.{'*' if k.isascii() and k.isdigit() else k}", v) for k, v in value.items()]
+        elif kind == "array":
+            path += "[]"
+            left += [(path, v) for v in value]
+    return found
+
+
+JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+
+def count_json_fields(batches):
+    """Per endpoint, number of copies, path and type: responses, occurrences, first and last load time of a task's rows."""
+    total: dict = {}
+    for batch in batches:
+        columns = (batch.column(c).to_pylist() for c in ("endpoint", "copies", "ts_load", "res"))
+        for endpoint, copies, loaded, text in zip(*columns, strict=True):
+            for (path, kind), n in json_fields(text).items():
+                key = endpoint, copies, path, kind
+                responses, times, first, last = total.get(key, (0, 0, loaded, loaded))
+                total[key] = responses + 1, times + n, min(first, loaded), max(last, loaded)
+    rows = [(*key, *values) for key, values in total.items()]
+    names = ["endpoint", "copies", "path", "json_type", "responses", "occurrences", "first_seen", "last_seen"]
+    types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def season_chances(games, places: int, seed: int, draws: int = 20_000) -> list:
+    """Per team of one league season: wins, points and games left, and how often it ends among the first ``places``.
+
+    ``games`` have a winner (HOME, AWAY, TIE or UNDECIDED), and a team and its points on both sides.
+    """
+    rng = np.random.default_rng(seed & 0xFFFFFFFF)
+    teams = sorted({g[s]["team"] for g in games for s in ("home", "away")})
+    place = {t: i for i, t in enumerate(teams)}
+    scores, wins, left = [[] for _ in teams], np.zeros(len(teams), dtype=np.int64), np.zeros(len(teams), dtype=np.int64)
+    for g in games:
+        for side in ("home", "away"):
+            i = place[g[side]["team"]]
+            if g["winner"] == "UNDECIDED":
+                left[i] += 1
+            else:
+                scores[i].append(round(100 * g[side]["points"]))
+                wins[i] += g["winner"] == side.upper()
+    earlier = np.array([sum(s) for s in scores], dtype=np.int64)
+    total_wins, total = np.tile(wins, (draws, 1)), np.tile(earlier, (draws, 1))
+    for g in games:
+        if g["winner"] == "UNDECIDED":
+            a, b = place[g["home"]["team"]], place[g["away"]["team"]]
+            home, away = (rng.choice(np.array(scores[i] or [0]), draws) for i in (a, b))
+            total[:, a] += home
+            total[:, b] += away
+            total_wins[:, a] += home > away
+            total_wins[:, b] += away > home
+    order = np.lexsort((rng.random(total.shape), -total, -total_wins), axis=1)
+    reached = np.bincount(order[:, : max(0, places)].ravel(), minlength=len(teams)) / draws
+    return [{"team_id": t, "wins": int(wins[i]), "points_for": earlier[i] / 100, "games_left": int(left[i]), "playoff_odds": float(reached[i])}
+            for i, t in enumerate(teams)]
+
+
+def playoff_chances(games: pd.Series, places: pd.Series, seeds: pd.Series) -> pd.Series:
+    """:func:`season_chances` of each row's league season."""
+    return pd.Series([season_chances(*row) for row in zip(games, places, seeds, strict=True)], dtype=object)

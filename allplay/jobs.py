@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from allplay.operators import changes, explore, totals
-from allplay.plans import checks, ingest, insights, models, reports, staging, warehouse
+from allplay.plans import (
+    checks, ingest, insights, models, players, profiles, records, reports, staging, warehouse,
+)
 from allplay.session import scratch_dir
 from allplay.sources.landing import append_landed, write_quarantine, write_table
 from allplay.streaming import change_stream, refresh, team_state
 from allplay.plans.layers import Layers
 from allplay.sources.lookups import lookup_listing, read_lookup
 from allplay.sources.raw_logs import (
-    ALL_ENDPOINTS, LEAGUE_ENDPOINTS, read_raw_log, read_raw_logs,
+    ALL_ENDPOINTS, LEAGUE_ENDPOINTS, LOGGED_ENDPOINTS, read_raw_log, read_raw_logs,
 )
 
 
@@ -230,6 +232,10 @@ def league_directory(spark, base_dir) -> DataFrame:
                                    read_lookup(spark, base_dir, "stats"))
 
 
+def payload_profile(spark, base_dir) -> DataFrame:
+    return profiles.payload_profile(_logs(spark, base_dir, LOGGED_ENDPOINTS))
+
+
 def lookup_load(spark, base_dir) -> DataFrame:
     return lookup_listing(spark, base_dir)
 
@@ -360,6 +366,26 @@ def stat_corrections(spark, base_dir) -> DataFrame:
     return insights.stat_corrections(_layers(spark, base_dir))
 
 
+def roster_moves(spark, base_dir) -> DataFrame:
+    return players.roster_moves(_shared_layers(spark, base_dir))
+
+
+def derived_stats_by_season(spark, base_dir) -> DataFrame:
+    return players.derived_stats_by_season(_layers(spark, base_dir))
+
+
+def schedule_swap_records(spark, base_dir) -> DataFrame:
+    return records.schedule_swap_records(_layers(spark, base_dir))
+
+
+def league_record_book(spark, base_dir) -> DataFrame:
+    return records.league_record_book(_layers(spark, base_dir))
+
+
+def playoff_odds(spark, base_dir) -> DataFrame:
+    return records.playoff_odds(_layers(spark, base_dir))
+
+
 def stg_scoring_rules(spark, base_dir) -> DataFrame:
     layers = _layers(spark, base_dir)
     return staging.stg_scoring_rules(layers.current("settings"), layers.lookup("stats"))

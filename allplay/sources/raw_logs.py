@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Endpoint names and the log table each is stored in.
 LEAGUE_ENDPOINTS = ("roster", "team", "matchup_score", "settings")
 ALL_ENDPOINTS = LEAGUE_ENDPOINTS + ("pro_schedules",)
+# All logs, those included that no table is built from.
+LOGGED_ENDPOINTS = ALL_ENDPOINTS + ("live_scoring",)
 
 RAW_LOG_SCHEMA = (
     "request_id bigint, ts_load timestamp, request_url string, status_code int, res string"
