@@ -28,7 +28,7 @@ def _number_text(x) -> str:
     if isinstance(x, float):
         if x != x or x in (float("inf"), float("-inf")):
             return repr(x)
-        if x.is_integer() and abs(x) < 2 ** 63:
+        if x.is_integer():
             return str(int(x))
         return repr(x)
     return str(int(x))

@@ -393,21 +393,21 @@ def stg_scoring_rules(spark, base_dir) -> DataFrame:
 
 # exploration
 def filter_domains(spark, base_dir) -> DataFrame:
-    return explore.filter_domains(_shared_layers(spark, base_dir).obt)
+    return checks.wide_table_domains(_shared_layers(spark, base_dir))
 
 
 def self_service_totals(spark, base_dir, rows=("league_id", "season_id", "scoring_period_id"),
                         values=("points_actual",), value_filters=None,
                         range_filters=None) -> DataFrame:
-    return explore.self_service_totals(_shared_layers(spark, base_dir).obt, rows, values,
-                                       value_filters, range_filters)
+    wide = _shared_layers(spark, base_dir).wide([*rows, *values, *(value_filters or {}), *(range_filters or {})])
+    return explore.self_service_totals(wide, rows, values, value_filters, range_filters)
 
 
 def self_service_pivot(spark, base_dir, rows=("league_id", "season_id"),
                        columns=("is_starter",), values=("points_actual",),
                        levels=((0,), (1,))) -> DataFrame:
-    return explore.self_service_pivot(_shared_layers(spark, base_dir).obt, rows, columns, values,
-                                      levels)
+    wide = _shared_layers(spark, base_dir).wide([*rows, *columns, *values])
+    return explore.self_service_pivot(wide, rows, columns, values, levels)
 
 
 DEFAULT_MART_SQL = """

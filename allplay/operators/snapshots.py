@@ -18,8 +18,6 @@ from allplay.functions.columns import (
     is_valid_response, url_league_id, url_scoring_period_id, url_season_id,
 )
 
-META_COLUMNS = ("request_id", "ts_load", "request_url", "status_code")
-
 
 def with_url_parts(df: DataFrame, url: str = "request_url") -> DataFrame:
     """Add league_id, season_id and scoring_period_id parsed from the URL."""
@@ -31,11 +29,6 @@ def with_url_parts(df: DataFrame, url: str = "request_url") -> DataFrame:
     )
 
 
-def flag_valid(df: DataFrame) -> DataFrame:
-    """Add ``is_valid``: a 2xx status and a body that parses as a JSON object."""
-    return df.withColumn("is_valid", is_valid_response("status_code", "res"))
-
-
 def valid_rows(df: DataFrame) -> DataFrame:
     """Only valid rows (the status test runs first and is pushed to the scan)."""
     return df.where(F.col("status_code").between(200, 299) & F.col("res").isNotNull()).where(
@@ -57,15 +50,3 @@ def newest(df: DataFrame, keys, payload_cols, order_cols=("ts_load", "request_id
 def current_snapshots(log: DataFrame, keys=("request_url",)) -> DataFrame:
     """The newest valid response of each URL: request_url, request_id, ts_load, res."""
     return newest(valid_rows(log), keys, ["request_id", "ts_load", "res"])
-
-
-def distinct_meta(log: DataFrame, extra=()) -> DataFrame:
-    """Envelope columns plus validity, one row per (endpoint, request_id).
-
-    Bodies are reduced to a validity flag (and any ``extra`` expressions) before
-    the de-duplicating shuffle, so the shuffle carries no bodies.
-    """
-    cols = [c for c in ("endpoint",) if c in log.columns] + list(META_COLUMNS)
-    light = log.select(*cols, is_valid_response("status_code", "res").alias("is_valid"), *extra)
-    key = [c for c in ("endpoint",) if c in log.columns] + ["request_id"]
-    return light.dropDuplicates(key)

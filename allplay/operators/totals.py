@@ -1,4 +1,4 @@
-"""Control totals and side-by-side reconciliation of two layers.
+"""Control totals of a layer.
 
 Totals are taken in two steps: lines are first summed to (scope, season,
 week) with map-side partial aggregation, then one ``groupingSets`` pass over
@@ -33,18 +33,3 @@ def control_totals(lines: DataFrame, measures=("points_actual", "points_projecte
     return sets.select(
         *scope, F.explode(labels).alias("control"), grouping.alias("grouping"),
         *[F.col(m).cast(SUM_TYPE).alias(m) for m in measures])
-
-
-def side_by_side(control: DataFrame, tested: DataFrame, keys, measures,
-                 control_prefix="control", tested_prefix="tested") -> DataFrame:
-    """Full outer match of two summaries with tested-minus-control differences."""
-    keys = list(keys)
-    c = control.select(*keys, *[F.col(m).alias(f"{control_prefix}_{m}") for m in measures])
-    t = tested.select(*keys, *[F.col(m).alias(f"{tested_prefix}_{m}") for m in measures])
-    joined = c.join(t, keys, "full")
-    out = [*keys]
-    for m in measures:
-        out += [f"{control_prefix}_{m}", f"{tested_prefix}_{m}",
-                (F.col(f"{tested_prefix}_{m}") - F.col(f"{control_prefix}_{m}"))
-                .cast("decimal(29,2)").alias(f"diff_{m}")]
-    return joined.select(*out)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allplay.functions.columns import round2
+from allplay.operators.explore import filter_domains
 from allplay.operators.snapshots import newest, valid_rows, with_url_parts
 from allplay.operators.totals import SUM_TYPE, control_totals
+from allplay.plans import marts
 from allplay.plans.intermediate import int_teams
 from allplay.plans.layers import Layers
 from allplay.plans.staging import parse
+from allplay.session import materialize
 from allplay.sources import payloads
 
 LEAGUE_WEEK = ["league_id", "season_id", "scoring_period_id"]
@@ -53,16 +56,17 @@ def _weekly(lines: DataFrame, keys=LEAGUE_WEEK) -> DataFrame:
     return lines.groupBy(*keys).agg(*[F.sum(m).cast(SUM_TYPE).alias(m) for m in MEASURES])
 
 
-def _rename(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(*LEAGUE_WEEK, *[F.col(m).alias(f"{prefix}_{m.split('_')[1]}")
-                                     for m in MEASURES])
+def _rename(df: DataFrame, prefix: str, keys) -> DataFrame:
+    return df.select(*keys, *[F.col(m).alias(f"{prefix}_{m.split('_')[1]}")
+                             for m in MEASURES])
 
 
-def _compare(control: DataFrame, tested: DataFrame, tested_prefix: str) -> DataFrame:
-    c = _rename(control, "control")
-    t = _rename(tested, tested_prefix)
-    j = c.join(t, LEAGUE_WEEK, "full")
-    cols = [*LEAGUE_WEEK]
+def _compare(control: DataFrame, tested: DataFrame, tested_prefix: str, keys=tuple(LEAGUE_WEEK)) -> DataFrame:
+    keys = list(keys)
+    c = _rename(control, "control", keys)
+    t = _rename(tested, tested_prefix, keys)
+    j = c.join(t, keys, "full")
+    cols = [*keys]
     for m in ("actual", "projected"):
         cols += [f"control_{m}", f"{tested_prefix}_{m}",
                  (F.col(f"{tested_prefix}_{m}") - F.col(f"control_{m}"))
@@ -80,43 +84,43 @@ def reconcile_by_period(layers: Layers) -> DataFrame:
     return _compare(_weekly(layers.int_player_stats), _weekly(tested), "fact")
 
 
+def _stored_facts(layers: Layers) -> DataFrame:
+    """The facts written once: each dimension then reads only its own key, the week and the points."""
+    return materialize(layers.spark, layers.fct_points, "facts")
+
+
+def _key_weeks(facts: DataFrame, key: str) -> DataFrame:
+    """Facts summed per key and week, so that far fewer rows than facts meet the dimension."""
+    return facts.groupBy(key, *LEAGUE_WEEK).agg(*[F.sum(m).cast(SUM_TYPE).alias(m) for m in MEASURES], F.count("*").alias("fact_lines"))
+
+
 def reconcile_by_dim(layers: Layers, dims=None) -> DataFrame:
+    """Weekly totals of the stat lines against those of the facts that a dimension matches, for each dimension.
+
+    A fact counts once per row of the dimension with its key, so lost keys and repeated ones both show.
+    """
     dims = list(dims or DIM_KEYS)
-    control = _weekly(layers.int_player_stats)
-    frames = []
-    for d in dims:
-        key = DIM_KEYS[d]
-        dim_keys = layers.dims[d].select(key)
-        matched = layers.fct_points.join(dim_keys, key, "inner")
-        frames.append(_compare(control, _weekly(matched), "tested")
-                      .select(F.lit(d).alias("dim"), "*"))
-    return reduce(DataFrame.unionByName, frames)
+    facts = _stored_facts(layers)
+    tested = reduce(DataFrame.unionByName, [
+        _weekly(_key_weeks(facts, DIM_KEYS[d]).join(getattr(layers, f"dim_{d}").select(DIM_KEYS[d]), DIM_KEYS[d])).withColumn("dim", F.lit(d))
+        for d in dims])
+    control = _weekly(layers.int_player_stats).select("*", F.explode(F.array(*map(F.lit, dims))).alias("dim"))
+    return _compare(control, tested, "tested", ["dim", *LEAGUE_WEEK])
 
 
 def unmatched_dim_keys(layers: Layers, dims=None) -> DataFrame:
-    dims = list(dims or DIM_KEYS)
-    frames = []
-    for d in dims:
+    """Keys that only the facts or only a dimension has."""
+    facts, frames = _stored_facts(layers), []
+    week = F.struct("season_id", "scoring_period_id")
+    for d in dims or DIM_KEYS:
         key = DIM_KEYS[d]
-        dim = layers.dims[d].select(F.col(key).alias("dim_key"), "season_id", "scoring_period_id")
-        fact = layers.fct_points.select(F.col(key).alias("dim_key"), "season_id",
-                                        "scoring_period_id", "points_actual")
-        fact_only = (fact.join(dim.select("dim_key"), "dim_key", "left_anti")
-                     .groupBy("dim_key").agg(
-                         F.min(F.struct("season_id", "scoring_period_id")).alias("w"),
-                         F.count(F.lit(1)).alias("fact_lines"),
-                         F.sum("points_actual").cast(SUM_TYPE).alias("points_actual"))
-                     .select(F.lit(d).alias("dim"), F.lit("fact_only").alias("side"), "dim_key",
-                             "w.season_id", "w.scoring_period_id", "fact_lines",
-                             "points_actual"))
-        dim_only = (dim.join(fact.select("dim_key").distinct(), "dim_key", "left_anti")
-                    .groupBy("dim_key").agg(
-                        F.min(F.struct("season_id", "scoring_period_id")).alias("w"))
-                    .select(F.lit(d).alias("dim"), F.lit("dim_only").alias("side"), "dim_key",
-                            "w.season_id", "w.scoring_period_id",
-                            F.lit(0).cast("bigint").alias("fact_lines"),
-                            F.lit(None).cast(SUM_TYPE).alias("points_actual")))
-        frames += [fact_only, dim_only]
+        used = facts.groupBy(key).agg(F.min(week).alias("fact_week"), F.count("*").alias("fact_lines"), F.sum("points_actual").cast(SUM_TYPE).alias("points_actual"))
+        held = getattr(layers, f"dim_{d}").groupBy(key).agg(F.min(week).alias("dim_week"))
+        first = F.coalesce("fact_week", "dim_week")
+        frames.append(used.join(held, key, "full").where("fact_week is null or dim_week is null").select(
+            F.lit(d).alias("dim"), F.when(F.col("dim_week").isNull(), "fact_only").otherwise("dim_only").alias("side"), F.col(key).alias("dim_key"),
+            first["season_id"].alias("season_id"), first["scoring_period_id"].alias("scoring_period_id"),
+            F.coalesce("fact_lines", F.lit(0).cast("bigint")).alias("fact_lines"), "points_actual"))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -216,3 +220,10 @@ def team_record_check(layers: Layers) -> DataFrame:
         "league_id", "season_id", "team_id", "reported_wins", "reported_losses",
         "reported_ties", "computed_wins", "computed_losses", "computed_ties",
         F.when(present, matches).alias("matches"))
+
+
+def wide_table_domains(layers: Layers) -> DataFrame:
+    """The values that a filter offers for each column of the wide table (see :func:`allplay.operators.explore.filter_domains`)."""
+    lines = layers.int_player_stats.select(*marts.LINE_COLUMNS)
+    tables = [lines, *marts.used_attributes(_stored_facts(layers), layers.dims, layers.team_owners)]
+    return reduce(DataFrame.unionByName, map(filter_domains, tables))

@@ -42,8 +42,11 @@ def _regular(m: DataFrame) -> DataFrame:
 
 
 def player_week_points(layers: Layers) -> DataFrame:
-    """Per (league, week, team, player): summed actual and projected line values."""
-    return layers.int_player_stats.groupBy(*LW, "team_id", "player_id").agg(
+    """Per (league, week, player): summed actual and projected line values.
+
+    They count for every team that lists the player.
+    """
+    return layers.int_player_stats.groupBy(*LW, "player_id").agg(
         F.sum("points_actual").cast(SUM_TYPE).alias("actual"),
         F.sum("points_projected").cast(SUM_TYPE).alias("projected"),
         F.count("points_actual").alias("n_actual"),
@@ -297,7 +300,7 @@ def kickoff_bucket_points(layers: Layers) -> DataFrame:
 
 
 def rescore_from_rules(layers: Layers) -> DataFrame:
-    e = layers.roster_entries_raw
+    e = layers.roster_entries_raw.where(~F.coalesce("is_repeat", F.lit(False)))
     p = "e.playerPoolEntry.player"
     actual = F.filter(f"{p}.stats", lambda s: (s["statSplitTypeId"] == 1)
                       & (s["statSourceId"] == 0)
@@ -336,9 +339,9 @@ def lineup_mistakes(layers: Layers) -> DataFrame:
               .when(F.col("injury_status") == "OUT", "out"))
     flagged = with_game.select(*LW, "team_id", "player_id", "lineup_slot_id",
                                reason.alias("reason")).where(F.col("reason").isNotNull())
-    points = player_week_points(layers).select(*LW, "team_id", "player_id", "actual")
+    points = player_week_points(layers).select(*LW, "player_id", "actual")
     bench = (e.where(F.col("lineup_slot_id") == BENCH_SLOT)
-             .join(points, [*LW, "team_id", "player_id"], "left")
+             .join(points, [*LW, "player_id"], "left")
              .select(*LW, "team_id", "actual",
                      F.explode(F.array_distinct("eligible_slots")).alias("lineup_slot_id"))
              .groupBy(*LW, "team_id", "lineup_slot_id")
@@ -360,14 +363,14 @@ def lineup_efficiency(layers: Layers) -> DataFrame:
     """
     e = layers.stg_roster_entries.where(
         F.coalesce(F.col("lineup_slot_id"), F.lit(-1)) != IR_SLOT)
-    points = player_week_points(layers).select(*LW, "team_id", "player_id", "actual")
+    points = player_week_points(layers).select(*LW, "player_id", "actual")
     scored_weeks = layers.int_player_stats.where(F.col("points_actual").isNotNull()).select(
         *LW).distinct()
     counts = newest(_settings_by_week(layers), LW, ["b"]).select(
         *LW, F.col("b.settings.rosterSettings.lineupSlotCounts").alias("slot_counts"))
     cents = (F.coalesce(F.col("actual"), F.lit(0)) * 100).cast("bigint")
     players = (e.join(scored_weeks, LW, "left_semi")
-               .join(points, [*LW, "team_id", "player_id"], "left")
+               .join(points, [*LW, "player_id"], "left")
                .select(*LW, "team_id", "lineup_slot_id", "eligible_slots", cents.alias("cents")))
     teams = players.groupBy(*LW, "team_id").agg(
         F.sum(F.when(is_starter("lineup_slot_id") == 1, F.col("cents")).otherwise(0))
@@ -405,10 +408,10 @@ def _latest_team_response(layers: Layers) -> DataFrame:
 
 def waiver_activity(layers: Layers) -> DataFrame:
     teams = _latest_team_response(layers)
-    points = player_week_points(layers).select(*LW, "team_id", "player_id", "actual")
+    points = player_week_points(layers).select(*LW, "player_id", "actual")
     adds = (layers.stg_roster_entries
             .where((F.col("acquisition_type") == "ADD") & (is_starter("lineup_slot_id") == 1))
-            .join(points, [*LW, "team_id", "player_id"], "left")
+            .join(points, [*LW, "player_id"], "left")
             .groupBy("league_id", "season_id", "team_id")
             .agg(F.sum("actual").cast(SUM_TYPE).alias("added_starter_points")))
     return teams.join(adds, ["league_id", "season_id", "team_id"], "left").select(
@@ -463,9 +466,10 @@ def stat_corrections(layers: Layers) -> DataFrame:
                          F.lit(None).cast("timestamp").alias("ts_load"), "res")
     entries = roster_entries_raw(snap, carry=("sha",))
     header = entries.select("sha", "season_id", "scoring_period_id").distinct()
-    lines = player_stat_lines(entries, carry=("sha",)).where(
-        F.col("points_actual").isNotNull()).select(
-        "sha", "team_id", "player_id", "stat_id", "points_actual")
+    # every team that lists a player counts, so no entry is left out as a repeat
+    lines = player_stat_lines(entries.withColumn("is_repeat", F.lit(False)), carry=("sha",)).where(
+        F.col("points_actual").isNotNull()).groupBy("sha", "team_id", "player_id", "stat_id").agg(
+        F.min("points_actual").alias("points_actual"))
     cur = pairs.join(lines.withColumnRenamed("sha", "body_sha"), "body_sha").select(
         "request_id", "team_id", "player_id", "stat_id", F.col("points_actual").alias("new_points"))
     prev = pairs.join(lines.withColumnRenamed("sha", "previous_body_sha"),

@@ -209,6 +209,16 @@ class Layers:
     def obt(self) -> DataFrame:
         return marts.obt(self.fct_points, self.dims, self.team_owners)
 
+    def wide(self, columns) -> DataFrame:
+        """Some columns of the wide table, from no more tables than they need."""
+        columns = list(dict.fromkeys(columns))
+        if "obt" in self.__dict__:
+            return self.obt.select(*columns)
+        if set(columns) <= set(marts.LINE_COLUMNS):
+            return self.int_player_stats.select(*columns)
+        dims = {name: getattr(self, f"dim_{name}") for name in marts.dims_for(columns)}
+        return marts.obt(self.fct_points, dims, self.team_owners, columns)
+
     @property
     def dims(self) -> dict:
         return {

@@ -138,21 +138,51 @@ def team_week_attributes(owners: DataFrame, dims: dict) -> DataFrame:
     return t.join(m, "k", "full").join(members, "k", "full").withColumnRenamed("k", "team_key")
 
 
-def obt(fact: DataFrame, dims: dict, owners: DataFrame) -> DataFrame:
+# Columns of the wide table by where they come from; the team's id may come from three dimensions.
+LINE_COLUMNS = [*LEAGUE_WEEK, "stat_id", "points_actual", "points_projected"]
+GAME_COLUMNS = ["game_id", "ts_game", "game_dow", "game_tod"]
+STAT_COLUMNS = ["stat_abbrev"]
+PLAYER_COLUMNS = ["player_full_name", "position_abbrev", "is_starter", "is_on_bench", "is_on_ir", "team_id"]
+TEAM_WEEK_COLUMNS = [c for c in OBT_COLUMNS if c not in (*LINE_COLUMNS, *GAME_COLUMNS, *STAT_COLUMNS, *PLAYER_COLUMNS)] + ["team_id"]
+
+
+def dims_for(columns) -> list[str]:
+    """The dimensions that some of these wide-table columns come from."""
+    sources = [(GAME_COLUMNS, ["games"]), (STAT_COLUMNS, ["stats"]), (PLAYER_COLUMNS, ["players"]),
+               (TEAM_WEEK_COLUMNS, ["teams", "matchups", "members"])]
+    return [d for source, dims in sources if set(source) & set(columns) for d in dims]
+
+
+def used_attributes(fact: DataFrame, dims: dict, owners: DataFrame) -> list[DataFrame]:
+    """The attributes that the wide table shows, in a few narrow tables: rows of the dimensions whose keys some fact has.
+
+    Their columns hold the same different values as the wide table's, without a row per fact.
+    """
+    tables = {"game_key": dims["games"].select("game_key", *GAME_COLUMNS), "stat_key": dims["stats"].select("stat_key", *STAT_COLUMNS),
+              "player_key": dims["players"].select("player_key", *PLAYER_COLUMNS),
+              "team_key": team_week_attributes(owners, dims).select("team_key", *[c for c in TEAM_WEEK_COLUMNS if c != "team_id"])}
+    return [t.join(fact.select(k).distinct(), k, "left_semi").drop(k) for k, t in tables.items()]
+
+
+def obt(fact: DataFrame, dims: dict, owners: DataFrame, columns=tuple(OBT_COLUMNS)) -> DataFrame:
     """The fact widened with the attributes of its six dimensions (left joins).
 
+    With fewer ``columns``, ``dims`` needs and the plan joins only the dimensions they come from (see :func:`dims_for`).
+
     Players join on their key; teams, matchups and members join once, as one
     team-week table. Games and stats grow with the seasons, not with the leagues,
     so adaptive execution normally finds them small enough to broadcast.
     """
-    g = dims["games"].select("game_key", "game_id", "ts_game", "game_dow", "game_tod")
-    p = dims["players"].select("player_key", "player_full_name", "position_abbrev", "is_starter",
-                               "is_on_bench", "is_on_ir", F.col("team_id").alias("_player_team"))
-    s = dims["stats"].select("stat_key", "stat_abbrev")
-    tw = team_week_attributes(owners, dims)
-    wide = (fact.join(g, "game_key", "left")
-            .join(s, "stat_key", "left")
-            .join(p, "player_key", "left")
-            .join(tw, "team_key", "left"))
-    wide = wide.withColumn("team_id", F.coalesce("_player_team", "_team_team", "_matchup_team"))
-    return wide.select(*OBT_COLUMNS)
+    wide = fact
+    if "games" in dims:
+        wide = wide.join(dims["games"].select("game_key", *GAME_COLUMNS), "game_key", "left")
+    if "stats" in dims:
+        wide = wide.join(dims["stats"].select("stat_key", *STAT_COLUMNS), "stat_key", "left")
+    if "players" in dims:
+        players = dims["players"].select("player_key", *PLAYER_COLUMNS).withColumnRenamed("team_id", "_player_team")
+        wide = wide.join(players, "player_key", "left")
+    if "teams" in dims:
+        wide = wide.join(team_week_attributes(owners, dims), "team_key", "left")
+    if "team_id" in columns:
+        wide = wide.withColumn("team_id", F.coalesce("_player_team", "_team_team", "_matchup_team"))
+    return wide.select(*columns)

@@ -18,6 +18,7 @@ from allplay.operators.snapshots import newest, valid_rows
 from allplay.session import materialize
 from allplay.sources import payloads
 from allplay.sources.landing import league_bucket, write_table
+from allplay.sources.raw_logs import read_raw_log
 from allplay.sources.storage import path_exists
 from allplay.streaming.common import log_stream, run_until_caught_up
 
@@ -81,4 +82,6 @@ class TeamStateMerge:
         return self.result()
 
     def result(self) -> DataFrame:
+        if not path_exists(self.spark, self.state_path):
+            return team_candidates(read_raw_log(self.spark, self.source_dir, "team")).select(*STATE_COLUMNS).limit(0)
         return self.spark.read.parquet(self.state_path).select(*STATE_COLUMNS)
