@@ -431,6 +431,10 @@ def warehouse_rebuild(spark, base_dir, out_dir: str | None = None) -> DataFrame:
                              _shared_layers(spark, base_dir))
 
 
+def warehouse_releases(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    return warehouse.monthly_releases(spark, base_dir, out_dir or scratch_dir(spark, "releases"))
+
+
 def incremental_refresh(spark, base_dir, warehouse_dir: str | None = None) -> DataFrame:
     return refresh.IncrementalRefresh(
         spark, base_dir, warehouse_dir or scratch_dir(spark, "refresh")).run()

@@ -45,18 +45,12 @@ class Layers:
         ``warehouse_dir`` are read from there (so reports scan Parquet marts);
         anything else is still built from the raw logs under ``base_dir``.
         """
-        import os
-
-        from allplay.plans.warehouse import BUILD_ORDER
-        from allplay.sources.storage import path_exists
-
-        layers = cls(spark, base_dir, reuse=reuse)
-        for name in BUILD_ORDER:
-            path = os.path.join(warehouse_dir, name)
-            if path_exists(spark, path):
-                df = spark.read.parquet(path)
-                built = getattr(cls, name).func(cls(spark, base_dir))
-                layers.__dict__[name] = df.select(*built.columns)
+        from allplay.sources.releases import Releases
+
+        layers, releases = cls(spark, base_dir, reuse=reuse), Releases(spark, warehouse_dir)
+        parts = releases.parts()
+        for name in {name for part in parts for name in part["tables"] if hasattr(cls, name)}:
+            layers.__dict__[name] = releases.table(name, parts=parts)
         return layers
 
     @classmethod

@@ -1,18 +1,22 @@
-"""Full rebuild of the warehouse from the raw logs.
+"""Full rebuilds of the warehouse from the raw logs, published as releases.
 
 Layers are written in dependency order; once a table is written, later layers
 read it back instead of recomputing it, which cuts the lineage at every layer
-and lets a failure stop the rebuild at the first failing table.
+and lets a failure stop the rebuild at the first failing table. Readers see the
+new tables only when all are written (see :mod:`allplay.sources.releases`).
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from allplay.plans.layers import Layers
-from allplay.sources.landing import write_table
+from allplay.sources.raw_logs import read_raw_logs
+from allplay.sources.releases import Part, Releases
 
 BUILD_ORDER = [
     "stg_matchups", "stg_pro_games", "stg_player_stats", "stg_scoring_periods", "stg_members",
@@ -22,21 +26,65 @@ BUILD_ORDER = [
 ]
 
 
+#: The tables that readers of a dated release use.
+MARTS = ["dim_games", "dim_matchups", "dim_members", "dim_players", "dim_teams", "dim_stats", "dim_time", "fct_points", "obt"]
+
+
+def _write(part: Part, layers: Layers, names: Sequence[str]) -> None:
+    for name in names:
+        layers.__dict__[name] = part.write(name, getattr(layers, name))
+
+
 def rebuild(spark: SparkSession, base_dir: str, out_dir: str,
             layers: Layers | None = None) -> DataFrame:
-    """Write every staging, intermediate and mart table under ``out_dir``.
+    """Write every staging, intermediate and mart table and publish them in place of the ones before.
 
-    Previous contents are replaced. Season-grained tables are partitioned by
-    ``season_id``. Returns (table_name, row_count) for each table written.
+    Season-grained tables are partitioned by ``season_id``. Returns (table_name, row_count) for each
+    table. ``Releases(spark, out_dir).table(name)`` reads one.
     """
     layers = layers or Layers(spark, base_dir)
-    counts = []
-    for name in BUILD_ORDER:
-        df = getattr(layers, name)
-        path = os.path.join(out_dir, name)
-        parts = ["season_id"] if "season_id" in df.columns else None
-        write_table(df, path, parts)
-        written = spark.read.parquet(path).select(*df.columns)
-        layers.__dict__[name] = written
-        counts.append((name, written.count()))
+    releases = Releases(spark, out_dir)
+    part = releases.new_part()
+    _write(part, layers, BUILD_ORDER)
+    counts = [(name, getattr(layers, name).count()) for name in BUILD_ORDER]
+    releases.publish(part)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _changes(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Rows of ``new``, and how many it has more and fewer than ``old``; equal rows count as often as they occur."""
+    rows = new.withColumn("_new", F.lit(1)).withColumn("_old", F.lit(0))
+    if old is not None:
+        rows = rows.unionByName(old.withColumn("_new", F.lit(0)).withColumn("_old", F.lit(1)))
+    times = rows.groupBy(*new.columns).agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    more = lambda a, b: F.coalesce(F.sum(F.greatest(F.col(a) - F.col(b), F.lit(0))), F.lit(0)).cast("bigint")
+    return times.agg(F.coalesce(F.sum("_new"), F.lit(0)).cast("bigint").alias("row_count"), more("_new", "_old").alias("rows_added"), more("_old", "_new").alias("rows_removed"))
+
+
+def monthly_releases(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Publish the marts as they stood at the end of each month with responses, and report what each release changed.
+
+    A release is named by the first day of the next month (UTC) and holds what was logged before it. It is published
+    once: a later run adds only the months that are new. Returns release_date, table_name, row_count, rows_added and rows_removed.
+    """
+    releases = Releases(spark, out_dir)
+    logs = read_raw_logs(spark, base_dir)
+    loaded = F.convert_timezone(None, F.lit("UTC"), F.col("ts_load").cast("timestamp_ntz"))  # whatever the session's time zone
+    months = logs.select(F.date_format(F.add_months(F.trunc(loaded, "month"), 1), "yyyy-MM-dd").alias("day")).distinct()
+    dates = sorted(r["day"] for r in months.collect())
+    known = releases.named()
+    for day in dates:
+        if day not in known:
+            part = releases.new_part()
+            before = logs.where(loaded < F.lit(day).cast("timestamp_ntz"))
+            _write(part, Layers(spark, base_dir, logs=before, reuse=True), MARTS)
+            known[day] = releases.publish(part, name=day)
+    frames, old = [], dict.fromkeys(MARTS)
+    for day in sorted(known):
+        for name in MARTS:
+            new = releases.table(name, known[day])
+            frames.append(_changes(new, old[name]).select(F.lit(day).cast("date").alias("release_date"), F.lit(name).alias("table_name"), "*"))
+            old[name] = new
+    if not frames:
+        return spark.createDataFrame([], "release_date date, table_name string, row_count bigint, rows_added bigint, rows_removed bigint")
+    return reduce(DataFrame.unionByName, frames)

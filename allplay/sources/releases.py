@@ -73,10 +73,18 @@ class Releases:
         path = os.path.join(self.path, FOLDER, f"{number or numbers[-1]:09d}.json")
         return json.loads(self.spark.read.text(path, wholetext=True).first()[0])["parts"]
 
-    def publish(self, part: Part, after: Sequence[dict] = ()) -> int:
-        """Show a part, on top of the parts ``after``, as the next release."""
+    def named(self) -> dict[str, int]:
+        """The numbers of the releases that have a name."""
+        if not self.numbers():
+            return {}
+        files = self.spark.read.text(os.path.join(self.path, FOLDER, "*.json"), wholetext=True).collect()
+        told = [json.loads(r["value"]) for r in files]
+        return {t["name"]: t["number"] for t in told if t["name"]}
+
+    def publish(self, part: Part, after: Sequence[dict] = (), name: str | None = None) -> int:
+        """Show a part, on top of the parts ``after``, as the next release. Without ``after`` it replaces all there was."""
         number = max(self.numbers(), default=0) + 1
-        told = {"parts": [*after, {"id": part.id, "tables": part.tables}]}
+        told = {"number": number, "name": name, "parts": [*after, {"id": part.id, "tables": part.tables}]}
         if not create_text_file(self.spark, os.path.join(self.path, FOLDER, f"{number:09d}.json"), json.dumps(told)):
             raise RuntimeError(f"release {number} was published by another writer")
         return number

@@ -1,12 +1,18 @@
 """Approximate reports against exact answers, and the rebuild against each table's job."""
 
+import datetime as dt
+import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from allplay import jobs
+from allplay.plans.layers import Layers
 from allplay.plans.warehouse import BUILD_ORDER
-from tests.support import scale_dir
+from allplay.sources.releases import Releases
+from tests.builders import league_url, worked_example_logs
+from tests.support import scale_dir, spark_rows
 
 
 def test_quantiles_within_rank_error(spark):
@@ -54,13 +60,40 @@ def test_rebuild_counts_equal_each_job(spark, workdir):
         assert counts[name] == getattr(jobs, name)(spark, base).count(), name
     again = {r.table_name: r.row_count for r in jobs.warehouse_rebuild(spark, base, out).collect()}
     assert again == counts
-    assert spark.read.parquet(os.path.join(out, "fct_points")).count() == counts["fct_points"]
+    assert Releases(spark, out).table("fct_points").count() == counts["fct_points"]
+
+
+def test_a_failed_rebuild_leaves_the_tables_whole(spark, workdir, monkeypatch):
+    source = worked_example_logs().write(os.path.join(workdir, "logs"), scale_dir("sf0.001"))
+    out = os.path.join(workdir, "wh")
+    jobs.warehouse_rebuild(spark, source, out)
+    before = {name: spark_rows(Releases(spark, out).table(name)) for name in ("dim_teams", "obt")}
+    with monkeypatch.context() as patched:
+        patched.setattr(Layers, "fct_points", property(lambda _: (_ for _ in ()).throw(OSError("stopped"))))
+        with pytest.raises(OSError, match="stopped"):
+            jobs.warehouse_rebuild(spark, scale_dir("sf0.001"), out)
+    assert {name: spark_rows(Releases(spark, out).table(name)) for name in before} == before
+
+
+def test_monthly_releases(spark, workdir):
+    logs = worked_example_logs()  # all logged in December 2023
+    renamed = json.loads(logs.rows["team"][2]["res"].replace("Team 1", "New name"))
+    logs.add("team", league_url("team", 2023, 7, 3), renamed, ts=dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc))
+    source = logs.write(os.path.join(workdir, "logs"), scale_dir("sf0.001"))
+    out = os.path.join(workdir, "releases")
+    rows = {(str(r.release_date), r.table_name): tuple(r)[2:] for r in jobs.warehouse_releases(spark, source, out).collect()}
+    assert {day for day, _ in rows} == {"2024-01-01", "2024-03-01"} and len(rows) == 18
+    assert rows["2024-01-01", "dim_teams"] == (12, 12, 0) and rows["2024-03-01", "dim_teams"] == (12, 1, 1)
+    assert rows["2024-03-01", "obt"] == (12, 1, 1) and rows["2024-03-01", "fct_points"] == (12, 0, 0)
+    assert rows["2024-01-01", "dim_games"] == (0, 0, 0)
+    releases = Releases(spark, out)
+    assert jobs.warehouse_releases(spark, source, out).count() == 18 and releases.numbers() == [1, 2]
+    first = releases.table("dim_teams", releases.named()["2024-01-01"])
+    assert {r.team_name for r in first.collect()} == {"Team 1", "Team 2", "Team 3", "Team 4"}
 
 
 def test_reports_over_rebuilt_warehouse(spark, workdir):
     from allplay.plans import reports
-    from allplay.plans.layers import Layers
-    from tests.support import spark_rows
 
     base = scale_dir("sf0.001")
     out = os.path.join(workdir, "wh2")
