@@ -1,6 +1,7 @@
 """Bodies that are almost JSON, streams stopped between two writes, empty rosters and pivots over flags."""
 
 import os
+import shutil
 
 import pytest
 
@@ -21,16 +22,19 @@ def test_only_whole_json_objects_are_valid(spark):
     assert found == cases
 
 
-@pytest.mark.parametrize("failing", ["write_table", "change_flags"])
-def test_change_stream_stopped_after_its_history_was_written(spark, workdir, monkeypatch, failing):
+@pytest.mark.parametrize("failing", ["_log", "_neighbours"])
+def test_change_stream_stopped_within_a_batch(spark, workdir, monkeypatch, failing):
     source = worked_example_logs().write(os.path.join(workdir, "logs"), scale_dir("sf0.001"))
     job = change_stream.ChangeStream(spark, source, os.path.join(workdir, "out"))
+    if failing == "_neighbours":  # which is called once there is a history
+        job.run()
+        shutil.rmtree(job.checkpoint)
 
     def stop(*args, **kwargs):
         raise OSError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(change_stream, failing, stop)
+        patched.setattr(change_stream.ChangeStream, failing, stop)
         with pytest.raises(Exception, match="stopped"):
             job.run()
     found = job.run()
