@@ -27,9 +27,11 @@ from tokenizers import Tokenizer
 from allplay.llm.hashing import text_slices
 from allplay.llm.storage import read_table, stored
 
-#: Length classes of the linear program. Pieces of the shortest FILLING classes are left to fill gaps.
+#: Length classes of the linear program, each a run of neighbouring lengths.
 CLASSES = 64
-FILLING = 24
+#: Plans tried, of which the best is used: whether all classes are equally wide, and up to what share of a sequence pieces
+#: are left out of the linear program, to fill gaps.
+PLANS = ((False, 0.0), (True, 0.375))
 #: Precision of the multiplicative weights; rounds grow with it.
 SHARPNESS = 24.0
 #: Words whose ids a task keeps at a time.
@@ -111,22 +113,24 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
 
 
 def _best_configuration(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
-    """How many of each size the most valuable knapsack holds."""
-    best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for c in range(1, capacity + 1):
-        fits = np.searchsorted(sizes, c, "right")
-        best[c] = best[c - 1]
-        if fits:
-            gains = values[:fits] + best[c - sizes[:fits]]
-            if gains[k := int(gains.argmax())] > best[c]:
-                best[c], choice[c] = gains[k], k
+    """How many of each size the most valuable knapsack holds.
+
+    Bundles of 1, 2, 4, ... pieces of a size make up any number of them.
+    """
+    best, steps = np.zeros(capacity + 1), []
+    for k in np.flatnonzero(values > 0):
+        many = 1
+        while (room := many * int(sizes[k])) <= capacity:
+            gains = best[: capacity + 1 - room] + many * values[k]
+            better = gains > best[room:]
+            np.copyto(best[room:], gains, where=better)
+            steps.append((k, many, room, better))
+            many *= 2
     taken, c = np.zeros(len(sizes), dtype=np.int64), capacity
-    while c > 0:
-        if choice[c] < 0:
-            c -= 1
-        else:
-            taken[choice[c]] += 1
-            c -= sizes[choice[c]]
+    for k, many, room, better in reversed(steps):
+        if c >= room and better[c - room]:
+            taken[k] += many
+            c -= room
     return taken
 
 
@@ -144,18 +148,50 @@ def configurations(sizes: np.ndarray, needed: np.ndarray, capacity: int) -> list
     return sorted(((np.array(k), v) for k, v in used.items()), key=lambda x: -x[1])
 
 
+def common_classes(counts: dict[int, int]) -> dict[int, list[int]]:
+    """Longest length of each class, and the class's lengths from the longest on.
+
+    With more than CLASSES lengths, neighbours share a class until they hold their share of all tokens; a length
+    that is common enough has a class of its own.
+    """
+    share = sum(x * n for x, n in counts.items()) / CLASSES if len(counts) > CLASSES else 0
+    classes: dict[int, list[int]] = {}
+    held = share
+    for length in sorted(counts, reverse=True):
+        tokens = length * counts[length]
+        if held + tokens > share:
+            longest, held = length, 0
+            classes[longest] = []
+        classes[longest].append(length)
+        held += tokens
+    return classes
+
+
+def equal_classes(counts: dict[int, int], capacity: int) -> dict[int, list[int]]:
+    """The same for classes of equal width, named by their upper ends."""
+    width, classes = max(1, capacity // CLASSES), defaultdict(list)
+    for length in sorted(counts, reverse=True):
+        classes[min(capacity, -(-length // width) * width)].append(length)
+    return classes
+
+
 def pack_lengths(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Fill sequences with ``counts[length]`` pieces: the lengths in a sequence, and how many such sequences."""
+    plans = (_packed(counts, capacity, equal, int(share * capacity)) for equal, share in PLANS)
+    return min(plans, key=lambda packed: sum(n for _, n in packed))
+
+
+def _packed(counts: dict[int, int], capacity: int, equal: bool, filling: int) -> list[tuple[tuple[int, ...], int]]:
+    """One plan, with pieces of up to ``filling`` tokens left out of the linear program."""
     left = dict(sorted(counts.items(), reverse=True))
     done: dict[tuple[int, ...], int] = defaultdict(int)
-    lengths, width = list(left), max(1, capacity // CLASSES)
-    by_class = defaultdict(list)
-    for length in left:
-        by_class[-(-length // width)].append(length)
-    sizes = np.array(sorted(k for k in by_class if k > FILLING), dtype=np.int64)
+    lengths = list(left)
+    planned = {x: n for x, n in left.items() if x > filling}
+    by_class = equal_classes(planned, capacity) if equal else common_classes(planned)
+    sizes = np.array(sorted(by_class), dtype=np.int64)
     needed = np.array([sum(left[x] for x in by_class[k]) for k in sizes], dtype=np.float64)
     opened: dict[int, dict[tuple[int, ...], int]] = defaultdict(lambda: defaultdict(int))  # by room left
-    for taken, times in configurations(sizes, needed, capacity // width):
+    for taken, times in configurations(sizes, needed, capacity):
         wanted = [int(sizes[k]) for k in np.flatnonzero(taken)[::-1] for _ in range(taken[k])]
         times = int(times)
         while times > 0:

@@ -36,6 +36,23 @@ def test_every_length_is_packed_once(lengths):
     assert sum(n for _, n in packed) <= -(-sum(lengths) // 10) + 1
 
 
+@pytest.mark.parametrize("counts, fewest", [
+    ({700: 1000, 674: 2000}, 1000), ({500: 30_000, 548: 10_000}, 10_000), ({600: 1000, 500: 1000, 474: 2000}, 1000), ({2048: 7, 1: 2048}, 8)])
+def test_pieces_that_fit_exactly_leave_no_gaps(counts, fewest):
+    packed = pack_lengths(counts, 2048)
+    assert sum(n for _, n in packed) == fewest
+    assert all(sum(n * group.count(x) for group, n in packed) == many for x, many in counts.items())
+
+
+def test_many_lengths_are_packed_near_the_bound():
+    rng = np.random.default_rng(3)
+    for lengths in (rng.integers(1, 2049, 20_000), rng.integers(1, 400, 20_000), rng.integers(300, 1100, 20_000)):
+        packed = pack_lengths(Counter(lengths.tolist()), 2048)
+        assert all(sum(group) <= 2048 for group, _ in packed)
+        assert sum(n * len(group) for group, n in packed) == len(lengths)
+        assert sum(n for _, n in packed) <= 1.015 * lengths.sum() / 2048 + 1
+
+
 def test_sequences_hold_whole_documents(spark, vocabulary):
     docs = documents(spark)
     whole = Tokenizer.from_file(vocabulary)
