@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allplay.llm.sqltext import bound, shingle_hashes, word_hashes
-from allplay.llm.storage import read_table, stored
+from allplay.llm.storage import read_table, stored, without_rows
 
 
 def _kept(size, percent: int):
@@ -19,9 +19,9 @@ def _kept(size, percent: int):
     return size - F.ceil(percent * size / 100) + 1
 
 
-def _documents(docs: DataFrame, width: int) -> DataFrame:
+def _documents(docs: DataFrame, widths: list[int]) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), word_hashes(F.col("text")).alias("words"))
-    return rows.select("doc_id", "row_key", shingle_hashes(F.col("words"), width).alias("shingles"))
+    return rows.select("doc_id", "row_key", F.concat(*[shingle_hashes(F.col("words"), w) for w in widths]).alias("shingles"))
 
 
 def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -29,18 +29,25 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
 
     ``docs`` has doc_id and text, ``items`` item_id and text; other columns are ignored. Returns doc_id,
     item_id, item_shingles, shared, containment and row_key (``xxhash64(doc_id, text)``, which tells rows with
-    repeated ids apart). White space ends words and case is ignored. Texts that are null or have fewer words
-    than ``width`` have no shingles and match nothing. Repeated rows count once.
+    repeated ids apart). White space ends words and case is ignored. An item with fewer words than ``width`` is one
+    shingle, found wherever its words stand one after another. Texts that are null or have no words match nothing.
+    Repeated rows count once.
     """
     words = items.select("item_id", word_hashes(F.col("text")).alias("words"))
-    sets = words.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("words"), width))).alias("shingles"))
+    size = F.size("words")
+    shorter = [r["n"] for r in words.where(size.between(1, width - 1)).select(size.alias("n")).distinct().collect()]
+    widths = [width, *sorted(shorter)]
+    item_shingles = shingle_hashes(F.col("words"), width)
+    for own in shorter:
+        item_shingles = F.when(size == own, shingle_hashes(F.col("words"), own)).otherwise(item_shingles)
+    sets = words.select("item_id", F.array_sort(F.array_distinct(item_shingles)).alias("shingles"))
     sets = stored(sets.withColumn("item_shingles", F.size("shingles")).where("item_shingles > 0").distinct(), "benchmark-sets")
     sketch = sets.select("item_id", "item_shingles", F.floor(F.log2("item_shingles")).cast("int").alias("part"),
                          F.explode(F.slice("shingles", F.lit(1), _kept(F.col("item_shingles"), percent).cast("int"))).alias("shingle"))
     bounds = {r["part"]: r["most"] for r in sketch.groupBy("part").agg(F.max("shingle").alias("most")).collect()}
     sketches = stored(sketch.select("shingle", "item_id", "item_shingles", "part").distinct(), "benchmark-sketches")
 
-    rows = _documents(docs, width)
+    rows = _documents(docs, widths)
     def reachable(shingles):  # a document is searched only for parts whose items it is long enough to hold
         parts = [F.when(100 * F.size(shingles) >= percent * (1 << part), F.lit(most)) for part, most in bounds.items()]
         return bound(F.greatest(never, never, *parts), lambda most: F.filter(shingles, lambda s: s <= most))
@@ -51,7 +58,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
 
     suspects = docs.select("doc_id", "text").join(
         met.select("row_key").distinct(), F.xxhash64("doc_id", "text") == F.col("row_key"), "left_semi")
-    held = _documents(suspects, width).select("doc_id", "row_key", F.explode(F.array_distinct("shingles")).alias("shingle")).distinct()
+    held = _documents(suspects, widths).select("doc_id", "row_key", F.explode(F.array_distinct("shingles")).alias("shingle")).distinct()
     whole = sets.select("item_id", "item_shingles", F.explode("shingles").alias("shingle"))
     shared = held.join(whole, "shingle").groupBy("row_key", "doc_id", "item_id", "item_shingles").agg(
         F.countDistinct("shingle").alias("shared"))
@@ -60,9 +67,11 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    found = contained_items(docs, items).select(F.col("row_key").alias("contaminated_row")).distinct()
-    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("contaminated_row"), "left_anti")
+    """The rows of ``docs`` that hold no benchmark item, with all their columns.
+
+    Null and empty texts stay, and so do all repeated rows of a text that stays.
+    """
+    return without_rows(docs, contained_items(docs, items).select("row_key").distinct())
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

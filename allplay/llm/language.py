@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allplay.llm.hashing import LOWER, text_slices
-from allplay.llm.storage import read_table, stored
+from allplay.llm.storage import read_table, stored, without_rows
 
 BUCKETS = 1 << 16
 WIDTHS = (2, 4)
@@ -161,10 +161,12 @@ def _predicted(docs: DataFrame, learn_from: Column, *more: Column) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
-    """The rows of ``docs`` whose language is recognised, with all their columns."""
-    key = F.xxhash64("doc_id", "text")
-    rejected = _predicted(docs, learn_from, key.alias("rejected_row")).where("rejected").select("rejected_row").distinct()
-    return docs.join(stored(rejected, "rejected-languages"), key == F.col("rejected_row"), "left_anti")
+    """The rows of ``docs`` whose language is recognised, with all their columns.
+
+    Null and empty texts and those without letters go. Repeated rows stay or go together.
+    """
+    rejected = _predicted(docs, learn_from, F.xxhash64("doc_id", "text").alias("row_key")).where("rejected").select("row_key").distinct()
+    return without_rows(docs, stored(rejected, "rejected-languages"))
 
 
 def learning_rows() -> Column:

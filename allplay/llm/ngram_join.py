@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from allplay.llm.components import connected_components
 from allplay.llm.hashing import hashed_words, shingles, text_slices
-from allplay.llm.storage import read_table, stored
+from allplay.llm.storage import one_of_each_row, read_table, stored, without_rows
 
 CLASSES = 1 << 20
 CLASS_BLOCK = 1 << 16
@@ -189,10 +189,8 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Repeated rows stay once. All columns are returned.
     """
     groups = near_duplicates(docs, width, percent)
-    extra = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("row_key").alias("copied_row")).distinct()
-    kept = docs.withColumn("row_of_text", F.xxhash64("doc_id", "text"))
-    kept = kept.join(stored(extra, "near-copies"), F.col("row_of_text") == F.col("copied_row"), "left_anti")
-    return kept.dropDuplicates(["row_of_text"]).drop("row_of_text")
+    extra = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("row_key").distinct()
+    return one_of_each_row(without_rows(docs, stored(extra, "near-copies")))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

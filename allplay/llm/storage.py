@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from allplay.session import checkpoint_dir
 
@@ -24,5 +27,49 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like ``stored`` whose tables are deleted at the end of the block, to free the shared disk.
+
+    What is needed later must be stored by then.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark, "scratch"))
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        own = f"{path.toString()}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(own)
+        return spark.read.schema(df.schema).parquet(own)
+
+    try:
+        yield written
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def renamed_apart(df: DataFrame, other: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with names that ``other`` does not have, and these names."""
+    taken, names = {c.lower() for c in other.columns}, []
+    for name in df.columns:
+        while name.lower() in taken:
+            name += "_"
+        names.append(name)
+        taken.add(name.lower())
+    return df.toDF(*names), names
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``xxhash64(doc_id, text)`` is in the one column of ``keys``."""
+    keys, (key,) = renamed_apart(keys, docs)
+    return docs.join(keys, F.xxhash64(docs["doc_id"], docs["text"]) == keys[key], "left_anti")
+
+
+def one_of_each_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each pair of doc_id and text."""
+    row = "row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    return docs.withColumn(row, F.xxhash64("doc_id", "text")).dropDuplicates([row]).drop(row)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")

@@ -4,10 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from allplay.llm import ngram_join
 from allplay.llm.components import connected_components
 from allplay.llm.decontamination import contained_items, without_items
+from allplay.llm.language import in_known_languages
 from allplay.llm.line_dedup import without_repeated_lines
 from tests.llm.corpus import documents, no_documents, prose
 
@@ -76,11 +78,31 @@ def test_lines_equal_brute_force(spark):
     assert cleaned.columns == [*docs.columns, "lines_removed"]
 
 
+def test_columns_may_have_any_name(spark):
+    names = "repeats_of repeated row_key row_key_ copied_row row_of_text row line mark contaminated_row rejected_row shingles".split()
+    docs = documents(spark).select("doc_id", "text", *[F.lit(i).alias(c) for i, c in enumerate(names)])
+    items = spark.createDataFrame([(1, "no such words are in any text")], "item_id long, text string")
+    language = F.lit("en").alias("lang")
+    for kept in (without_repeated_lines(docs).drop("lines_removed"), ngram_join.one_of_each_group(docs), without_items(docs, items),
+                 in_known_languages(docs.select("*", language), F.lit(True)).drop("lang")):
+        assert kept.columns == docs.columns
+        assert kept.select(*names).distinct().collect() == [tuple(range(len(names)))]
+
+
 def test_line_dedup_keeps_every_row_of_odd_tables(spark):
     assert without_repeated_lines(documents(spark)).count() == documents(spark).count()
     assert without_repeated_lines(no_documents(spark)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "Delta"), (2, "alpha beta"), (3, "one two three four"), (4, "p q r s t u"), (5, " ")], "item_id long, text string")
+    texts = ["x alpha BETA y", "alpha x beta", "one two\nthree four", "one two three", "delta", "deltas", "", None, "z p q r s t u", "q r s t"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contained_items(docs, bench).select("doc_id", "item_id", "containment").collect()
+    assert sorted(map(tuple, found)) == [(0, 2, 1.0), (2, 3, 1.0), (4, 1, 1.0), (8, 4, 1.0)]
+    assert contained_items(no_documents(spark), bench).count() == 0
+
+
 def test_benchmark_items_in_long_documents(spark):
     rng = random.Random(4)
     items = [prose(rng, n) for n in (5, 9, 30, 59)] + ["too short", None, ""]
@@ -91,8 +113,9 @@ def test_benchmark_items_in_long_documents(spark):
         rows.append((10 + i, f"{prose(rng, 20)} {' '.join(words[: len(words) // 2])} {prose(rng, 20)}"))
         want.add((i, i))
     rows += [(20, None), (21, ""), (22, "too short"), (0, rows[0][1])]
+    want.add((22, 4))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     assert [tuple(r) for r in contained_items(docs, bench).select("doc_id", "item_id").orderBy("doc_id").collect()] == sorted(want)
-    assert sorted(r.doc_id for r in without_items(docs, bench).collect()) == [10, 11, 12, 13, 20, 21, 22]
+    assert sorted(r.doc_id for r in without_items(docs, bench).collect()) == [10, 11, 12, 13, 20, 21]
     assert without_items(docs, bench.limit(0)).count() == len(rows)
