@@ -38,6 +38,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     def written(df: DataFrame, name: str) -> DataFrame:
         own = f"{path.toString()}/{name}-{uuid.uuid4().hex}"
         df.write.parquet(own)
+        spark._jvm.System.gc()  # Spark deletes the shuffle files of plans that are no longer referenced
         return spark.read.schema(df.schema).parquet(own)
 
     try:
