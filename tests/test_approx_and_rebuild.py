@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from allplay import jobs
 from allplay.plans.layers import Layers
-from allplay.plans.warehouse import BUILD_ORDER
+from allplay.plans.warehouse import BUILD_ORDER, _changes
+from allplay.session import checkpoint_dir
 from allplay.sources.releases import Releases
 from tests.builders import league_url, worked_example_logs
 from tests.support import scale_dir, spark_rows
@@ -92,6 +93,19 @@ def test_monthly_releases(spark, workdir):
     assert {r.team_name for r in first.collect()} == {"Team 1", "Team 2", "Team 3", "Team 4"}
 
 
+def test_releases_leave_no_scratch_tables(spark, workdir):
+    source = worked_example_logs().write(os.path.join(workdir, "logs"), scale_dir("sf0.001"))
+    before = set(os.listdir(checkpoint_dir(spark)))
+    jobs.warehouse_releases(spark, source, os.path.join(workdir, "releases"))
+    assert set(os.listdir(checkpoint_dir(spark))) <= before
+
+
+def test_changed_rows_tell_null_from_its_place(spark):
+    new = spark.createDataFrame([(1, None), (1, None), (None, None)], "a int, b int")
+    old = spark.createDataFrame([(None, 1), (1, None)], "a int, b int")
+    assert tuple(_changes(new, old).first()) == (3, 2, 1)
+
+
 def test_reports_over_rebuilt_warehouse(spark, workdir):
     from allplay.plans import reports
 
