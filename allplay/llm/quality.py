@@ -2,23 +2,32 @@
 
 A document's strength is a weighted sum of text features. Weights are learnt from pairs of a good and a bad
 document by logistic loss on their feature differences. Documents are kept above a quantile of the scores.
+Every labelled document counts for the quantiles and is in at least one pair.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allplay.llm.hashing import hashed_words, text_slices
 from allplay.llm.storage import read_table
+from allplay.session import scratch_tables
 
-#: At most about this many labelled documents are drawn for training.
-SAMPLE_ROWS = 12_000
+#: Few documents are paired several times, to get about this many pairs.
 PAIRS = 60_000
+#: Pairs are drawn within groups of about this many documents, with about LEAST_OF_A_KIND or more of each kind.
+GROUP_ROWS = 5_000
+LEAST_OF_A_KIND = 50
+#: Quantiles are exact to one part in this many.
+QUANTILE_ACCURACY = 100_000
 STEPS = 8
 #: The score that separates kept documents from dropped ones.
 KEPT_FROM = 0.3
@@ -74,45 +83,75 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, rounds: int = 300, seed: int = 5) -> Ranking:
-    """Learn weights from random pairs of a good and a bad document, then the quantile to keep from.
+def _quantiles(rows: DataFrame, columns: list[Column], shares: list[float]) -> np.ndarray:
+    """The quantiles of each column over all rows."""
+    found = rows.select(*[F.percentile_approx(c, F.array(*map(F.lit, shares)), F.lit(QUANTILE_ACCURACY)).alias(f"q{k}") for k, c in enumerate(columns)])
+    return np.array(list(found.first()), dtype=np.float64)
 
-    The quantile is the share of bad documents in the sample. Without both kinds all strengths are equal.
+
+def _pairs(rows: DataFrame, model: Ranking, good: int, bad: int) -> DataFrame:
+    """Random pairs of a good and a bad document: the difference of their steps, and 1, or turned round, and 0.
+
+    Documents are dealt to groups at random. Those of a rare kind are dealt several times, so that no group lacks them.
     """
-    marks = np.linspace(0, 1, STEPS + 2)[1:-1]
-    cuts = np.quantile(features, np.concatenate((marks, [0.02, 0.98])), axis=0).T if len(features) else np.zeros((FEATURES, STEPS + 2))
+    groups = -(-(good + bad) // GROUP_ROWS)
+    times = -(-PAIRS // max(good, bad))
+    copies = [-(-LEAST_OF_A_KIND * groups // n) if groups > 1 else 1 for n in (bad, good)]
+    dealt = rows.withColumn("turn", F.explode(F.sequence(F.lit(1), F.when(F.col("quality") == 1, copies[1]).otherwise(copies[0]))))
+    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("place", "turn"), F.lit(groups)))
+
+    def draw(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["place", "turn"])
+        steps, is_good = model.steps(np.array(group["features"].tolist())), group["quality"].to_numpy() == 1
+        kinds, rng = (np.flatnonzero(is_good), np.flatnonzero(~is_good)), np.random.default_rng(5)
+        n = times * max(map(len, kinds)) if min(map(len, kinds)) else 0
+        a, b = (np.concatenate([rng.permutation(k) for _ in range(-(-n // len(k)))])[:n] if n else k[:0] for k in kinds)
+        turned = np.arange(n) % 2
+        return pd.DataFrame({"label": 1.0 - turned, "apart": list((steps[a] - steps[b]) * (1 - 2 * turned[:, None]))})
+
+    pairs = dealt.groupBy("group").applyInPandas(draw, "label double, apart array<double>")
+    return pairs.select("label", array_to_vector("apart").alias("apart"))
+
+
+def fit_ranking(rows: DataFrame) -> Ranking:
+    """Learn weights from pairs of a good and a bad document, then the quantile to keep from.
+
+    ``rows`` has place (a hash of the id), quality (0 or 1) and features. The quantile is the share of bad documents.
+    Without both kinds all strengths are equal.
+    """
+    counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    if not good or not bad:
+        return Ranking(np.zeros((FEATURES, 1)), np.zeros(FEATURES), middle=-1.0 if good else 1.0)
+    shares = [*np.linspace(0, 1, STEPS + 2)[1:-1].tolist(), 0.02, 0.98]
+    cuts = _quantiles(rows, [F.get("features", F.lit(k)) for k in range(FEATURES)], shares)
     model = Ranking(cuts, np.zeros(cuts.size))
-    if not good.any() or good.all():
-        model.middle = -1.0 if good.all() else 1.0
-        return model
-    rng, x = np.random.default_rng(seed), model.steps(features)
-    apart = x[rng.choice(np.flatnonzero(good), PAIRS)] - x[rng.choice(np.flatnonzero(~good), PAIRS)]
-    speed = np.zeros_like(model.weights)
-    for _ in range(rounds):
-        wrong = 1 / (1 + np.exp(np.clip(apart @ model.weights, -40, 40)))
-        speed = 0.9 * speed + apart.T @ wrong / PAIRS - 1e-4 * model.weights
-        model.weights = model.weights + 0.5 * speed
-    strengths = x @ model.weights
-    model.middle = float(np.quantile(strengths, (~good).mean()))
-    return model
-
-
-def learnt_ranking(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Ranking:
-    """Fit on about ``sample_rows`` labelled documents, chosen by a hash of their ids."""
+    learner = LogisticRegression(featuresCol="apart", regParam=1e-4, fitIntercept=False, standardization=False, maxIter=50)
+    model.weights = learner.fit(_pairs(rows, model, good, bad)).coefficients.toArray().round(6)
+
+    def strengths(batches):
+        for batch in batches:
+            features = np.array(batch.column("features").to_pylist()).reshape(-1, FEATURES)
+            yield pa.RecordBatch.from_arrays([pa.array(model.steps(features) @ model.weights)], ["strength"])
+
+    found = rows.select("features").mapInArrow(strengths, "strength double")
+    return replace(model, middle=float(_quantiles(found, [F.col("strength")], [bad / (good + bad)])[0, 0]))
+
+
+def learnt_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Fit on all labelled documents."""
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
-    share = min(1.0, sample_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id", "quality").limit(2 * sample_rows)
 
     def measure(batches):
         for rows, texts in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [rows.column("quality"), pa.array(list(text_features(texts)), pa.list_(pa.float64()))], ["quality", "features"])
+                [rows.column("place"), rows.column("quality"), pa.array(list(text_features(texts)), pa.list_(pa.float64()))],
+                ["place", "quality", "features"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(
-        measure, "quality int, features array<double>").toPandas()
-    features = np.array(rows["features"].tolist()).reshape(-1, FEATURES)
-    return fit_ranking(features, rows["quality"].to_numpy() == 1)
+    rows = docs.select("doc_id", "text").join(known, "doc_id").select(F.xxhash64("doc_id").alias("place"), F.col("quality").cast("int").alias("quality"), "text")
+    with scratch_tables(docs.sparkSession) as scratch:
+        return fit_ranking(scratch(rows.mapInArrow(measure, "place long, quality int, features array<double>"), "document-features"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:

@@ -113,3 +113,11 @@ def test_licence_places(spark):
     assert found[1] == (5, 2, 1, 3, "mit", "mit")
     assert found[2] == (4, 0, None, None, "", "") and found[3] == (0, 0, None, None, "", "")
     assert found[4][1:] == (1, 2, 2, "gpl", "apache,gpl,mit")
+
+
+def test_one_good_document_among_many_is_learnt_from(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 3, "Some plain words, as people write them.").otherwise("x9 x9 #### x9").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") == 3).cast("int").alias("quality"))
+    best = score_quality(docs, labels, F.lit(True)).groupBy((F.col("doc_id") == 3).alias("good")).agg(F.min("score"), F.max("score")).collect()
+    found = {r[0]: r[1:] for r in best}
+    assert found[True][0] > found[False][1]
