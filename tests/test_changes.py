@@ -6,6 +6,8 @@ import pytest
 
 from allplay import jobs
 from allplay.functions.pyudf import equivalence_form, first_difference
+from allplay.operators.changes import fingerprinted_versions
+from allplay.sources.raw_logs import read_raw_logs
 from tests.builders import LogWriter, league_url, pro_url
 
 
@@ -67,3 +69,9 @@ def test_invalid_rows_are_skipped(spark, workdir):
     diff = {r.request_id: r for r in jobs.snapshot_diff(spark, folder).collect()}
     assert diff[3].previous_request_id == 1 and diff[3].equivalent is False
     assert diff[3].diff_path == "$.y"
+
+
+def test_bodies_are_read_once_for_their_fingerprints(spark, workdir):
+    logs = read_raw_logs(spark, _history(workdir, [{"a": 1}, {"a": 2}]), ["team"])
+    plan = fingerprinted_versions(logs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 1
