@@ -37,3 +37,9 @@ def test_a_roster_log_is_parsed_once_for_entries_and_teams(spark, workdir):
     assert spark_rows(stored.roster_teams) == spark_rows(plain.roster_teams)
     assert stored.roster_teams.count() == 6 and stored.roster_entries_raw.count() == 6
     assert not any("raw_roster" in path for path in stored.roster_teams.inputFiles())
+
+
+def test_the_wide_table_is_joined_by_short_keys(spark):
+    plan = Layers(spark, scale_dir("sf0.001")).obt._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line and "player_key" in line]
+    assert joins and "unhex(" in plan
