@@ -43,3 +43,9 @@ def test_the_wide_table_is_joined_by_short_keys(spark):
     plan = Layers(spark, scale_dir("sf0.001")).obt._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line and "player_key" in line]
     assert joins and "unhex(" in plan
+
+
+def test_lineups_are_solved_from_arrow_rows():
+    rosters = pa.array([[{"cents": 500, "eligible_slots": [0, 20]}, {"cents": 700, "eligible_slots": [0]}], None])
+    counts = pa.array([[("0", 1), ("20", 5)], None], pa.map_(pa.string(), pa.int32()))
+    assert pyudf.optimal_lineup_cents(rosters, counts).to_pylist() == [700, 0]
