@@ -49,3 +49,17 @@ def test_lineups_are_solved_from_arrow_rows():
     rosters = pa.array([[{"cents": 500, "eligible_slots": [0, 20]}, {"cents": 700, "eligible_slots": [0]}], None])
     counts = pa.array([[("0", 1), ("20", 5)], None], pa.map_(pa.string(), pa.int32()))
     assert pyudf.optimal_lineup_cents(rosters, counts).to_pylist() == [700, 0]
+
+
+def test_a_batch_adds_one_file_per_part_of_the_history(spark, workdir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        logs = LogWriter()
+        for i in range(40):
+            logs.add("team", league_url("team", 2023, 7, 1), {"poll": i})
+        stream = ChangeStream(spark, logs.write(os.path.join(workdir, "logs")), os.path.join(workdir, "out"))
+        assert stream.run().count() == 40
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = [f for _, _, names in os.walk(stream.history_path) for f in names if f.endswith(".parquet")]
+    assert len(files) == 1
