@@ -138,20 +138,24 @@ def fit_ranking(rows: DataFrame) -> Ranking:
     return replace(model, middle=float(_quantiles(found, [F.col("strength")], [bad / (good + bad)])[0, 0]))
 
 
-def learnt_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
-    """Fit on all labelled documents."""
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """place, quality and features of each labelled document. Texts are measured where they are read, so only numbers are shuffled."""
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-    known = known.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
+    known = known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("most")).where("quality = most")
 
     def measure(batches):
         for rows, texts in text_slices(batches, "text"):
             yield pa.RecordBatch.from_arrays(
-                [rows.column("place"), rows.column("quality"), pa.array(list(text_features(texts)), pa.list_(pa.float64()))],
-                ["place", "quality", "features"])
+                [rows.column("doc_id"), pa.array(list(text_features(texts)), pa.list_(pa.float64()))], ["doc_id", "features"])
+
+    measured = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, features array<double>")
+    return measured.join(known.drop("most"), "doc_id").select(F.xxhash64("doc_id").alias("place"), "quality", "features")
 
-    rows = docs.select("doc_id", "text").join(known, "doc_id").select(F.xxhash64("doc_id").alias("place"), F.col("quality").cast("int").alias("quality"), "text")
+
+def learnt_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Fit on all labelled documents."""
     with scratch_tables(docs.sparkSession) as scratch:
-        return fit_ranking(scratch(rows.mapInArrow(measure, "place long, quality int, features array<double>"), "document-features"))
+        return fit_ranking(scratch(labelled_features(docs, labels), "document-features"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:

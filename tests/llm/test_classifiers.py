@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from allplay.llm import html_text, licenses
 from allplay.llm.language import document_languages, identify_languages, in_known_languages, labelled_sample
-from allplay.llm.quality import document_quality, score_quality
+from allplay.llm.quality import document_quality, labelled_features, score_quality
 from tests.llm.corpus import documents, no_documents
 
 
@@ -41,6 +41,14 @@ def test_copies_do_not_crowd_out_other_training_texts(spark):
     assert len(set(sample)) == len(sample) and found.count("fr") == 30 and 60 <= found.count("en") <= 140
 
 
+def test_texts_are_measured_before_labels_are_joined(spark, tables):
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    found = labelled_features(docs, labels)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("MapInArrow")  # below the join: no text is shuffled
+    assert found.count() == labels.join(docs, "doc_id").where("quality in (0, 1)").count()
+
+
 def test_quality_of_held_out_documents(spark, tables):
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
     rows = document_quality(spark, tables).join(labels, "doc_id").where("held_out").collect()
