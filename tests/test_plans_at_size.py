@@ -63,3 +63,15 @@ def test_a_batch_adds_one_file_per_part_of_the_history(spark, workdir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     files = [f for _, _, names in os.walk(stream.history_path) for f in names if f.endswith(".parquet")]
     assert len(files) == 1
+
+
+def test_rosters_are_stored_only_when_more_than_the_stat_lines_need_them(spark, workdir):
+    names = []
+
+    def store(df, name):
+        names.append(name)
+        return materialize(spark, df, name)
+
+    layers = Layers(spark, scale_dir("sf0.001"), reuse=True, store=store)
+    assert spark_rows(layers.int_player_stats) == spark_rows(Layers(spark, scale_dir("sf0.001")).int_player_stats)
+    assert "stat-lines" in names and "roster-entries" not in names
