@@ -33,7 +33,7 @@ MARTS = ["dim_games", "dim_matchups", "dim_members", "dim_players", "dim_teams",
 
 def _write(part: Part, layers: Layers, names: Sequence[str]) -> None:
     for name in names:
-        layers.__dict__[name] = part.write(name, getattr(layers, name))
+        layers.__dict__[name] = part.write(name, layers.unstored(name))
         free_shuffle_files(layers.spark)
 
 

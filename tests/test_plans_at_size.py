@@ -7,6 +7,7 @@ import pyarrow as pa
 from allplay.functions import pyudf
 from allplay.operators.snapshots import current_snapshots, current_snapshots_in_place
 from allplay.plans.layers import Layers
+from allplay.plans.warehouse import rebuild
 from allplay.session import materialize
 from allplay.streaming.change_stream import ChangeStream
 from tests.builders import LogWriter, league_url
@@ -75,3 +76,6 @@ def test_rosters_are_stored_only_when_more_than_the_stat_lines_need_them(spark,
     layers = Layers(spark, scale_dir("sf0.001"), reuse=True, store=store)
     assert spark_rows(layers.int_player_stats) == spark_rows(Layers(spark, scale_dir("sf0.001")).int_player_stats)
     assert "stat-lines" in names and "roster-entries" not in names
+    names.clear()
+    rebuild(spark, "", os.path.join(workdir, "warehouse"), Layers(spark, scale_dir("sf0.001"), reuse=True, store=store))
+    assert "roster-entries" in names and "stat-lines" not in names
