@@ -9,6 +9,8 @@ from allplay.operators.snapshots import current_snapshots, current_snapshots_in_
 from allplay.plans.layers import Layers
 from allplay.plans.warehouse import rebuild
 from allplay.session import materialize
+from allplay.sources.raw_logs import read_raw_logs
+from allplay.streaming import refresh
 from allplay.streaming.change_stream import ChangeStream
 from tests.builders import LogWriter, league_url
 from tests.support import scale_dir, spark_rows
@@ -79,3 +81,20 @@ def test_rosters_are_stored_only_when_more_than_the_stat_lines_need_them(spark,
     names.clear()
     rebuild(spark, "", os.path.join(workdir, "warehouse"), Layers(spark, scale_dir("sf0.001"), reuse=True, store=store))
     assert "roster-entries" in names and "stat-lines" not in names
+
+
+def test_a_refresh_checks_the_bodies_of_a_batch_once_and_does_not_shuffle_them(spark, workdir, monkeypatch):
+    plans = {}
+
+    def stored(session, df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(session, df, name)
+
+    monkeypatch.setattr(refresh, "materialize", stored)
+    folder = _polls(workdir)
+    job = refresh.IncrementalRefresh(spark, folder, os.path.join(workdir, "warehouse"))
+    job.process_batch(read_raw_logs(spark, folder), 0)
+    assert plans and not any("parse_json" in plan.lower() or "max_by" in plan and "res#" in plan for plan in plans.values())
+    kept = job.releases.table(refresh.RESPONSES).where("endpoint = 'roster'").drop("season_id")
+    newest = current_snapshots(Layers(spark, folder).raw("roster"))
+    assert spark_rows(kept, newest.columns) == spark_rows(newest) and newest.count() == 3
