@@ -3,9 +3,11 @@
 import os
 
 import pyarrow as pa
+import pytest
 
 from allplay.functions import pyudf
 from allplay.operators.snapshots import current_snapshots, current_snapshots_in_place
+from allplay.plans import checks
 from allplay.plans.layers import Layers
 from allplay.plans.warehouse import rebuild
 from allplay.session import materialize
@@ -98,3 +100,19 @@ def test_a_refresh_checks_the_bodies_of_a_batch_once_and_does_not_shuffle_them(s
     kept = job.releases.table(refresh.RESPONSES).where("endpoint = 'roster'").drop("season_id")
     newest = current_snapshots(Layers(spark, folder).raw("roster"))
     assert spark_rows(kept, newest.columns) == spark_rows(newest) and newest.count() == 3
+
+
+@pytest.mark.parametrize("check", [checks.unmatched_dim_keys, checks.reconcile_by_dim])
+def test_keys_are_made_once_per_player_and_week(spark, monkeypatch, check):
+    counts = []
+
+    def stored(session, df, name):
+        table = materialize(session, df, name)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(checks, "materialize", stored)
+    layers = Layers(spark, scale_dir("sf0.001"))
+    check(layers)
+    players = layers.int_player_stats.select("league_id", "season_id", "scoring_period_id", "team_id", "game_id", "player_id").distinct()
+    assert counts == [players.count()] and counts[0] < layers.int_player_stats.count()
