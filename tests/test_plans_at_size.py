@@ -102,7 +102,7 @@ def test_a_refresh_checks_the_bodies_of_a_batch_once_and_does_not_shuffle_them(s
     assert spark_rows(kept, newest.columns) == spark_rows(newest) and newest.count() == 3
 
 
-@pytest.mark.parametrize("check", [checks.unmatched_dim_keys, checks.reconcile_by_dim])
+@pytest.mark.parametrize("check", [checks.unmatched_dim_keys, checks.reconcile_by_dim, checks.wide_table_domains])
 def test_keys_are_made_once_per_player_and_week(spark, monkeypatch, check):
     counts = []
 
